@@ -1,6 +1,9 @@
 """Catalog tables of the warehouse: create, drop, write clustered, read.
 
 Tables are Parquet datasource tables in one database of the session catalog.
+Every write lands in a fresh snapshot folder and the catalog entry is then
+pointed at it, so a re-run replaces a table instead of appending to it,
+readers of the previous snapshot are never disturbed, and nothing is deleted.
 A table with a distribution key is bucketed on it and sorted within buckets by
 its sort keys, so joins on equal bucket counts (songplays and songs on
 ``song_id``) need no exchange and sort keys give Parquet min/max skipping.
@@ -8,23 +11,38 @@ its sort keys, so joins on equal bucket counts (songplays and songs on
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.session import warehouse_dir
 from cadence.specs import CREATE_ORDER, DROP_ORDER, TableSpec
 
 DEFAULT_DATABASE = "listening"
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, database: str = DEFAULT_DATABASE, buckets: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        database: str = DEFAULT_DATABASE,
+        buckets: int | None = None,
+        root: str | None = None,
+    ):
         self.spark = spark
         self.database = database
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.root = (root or f"{warehouse_dir(spark)}/{database}_snapshots").rstrip("/")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
+    def snapshot_path(self, table: str) -> str:
+        """A new, unused folder for the next version of ``table``."""
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+        return f"{self.root}/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
+
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
@@ -47,9 +65,11 @@ class Warehouse:
     def create(self, specs: Iterable[TableSpec] = CREATE_ORDER) -> None:
         """Create empty typed tables if missing; running it again changes nothing."""
         for spec in specs:
+            if self.exists(spec.name):
+                continue
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({spec.ddl_columns()}) "
-                f"USING parquet{self._layout(spec)}"
+                f"CREATE TABLE {self.name(spec.name)} ({spec.ddl_columns()}) "
+                f"USING parquet{self._layout(spec)} LOCATION '{self.snapshot_path(spec.name)}'"
             )
 
     def reset(self, specs: Iterable[TableSpec] = CREATE_ORDER) -> None:
@@ -67,11 +87,12 @@ class Warehouse:
         Rows are rebalanced on the distribution key first: adaptive execution
         splits a key that holds a large share of the rows over several writers
         (several files in its bucket) instead of one task writing it all.
-        Overwrite replaces the table, so a re-run never appends twice.
+        Overwrite writes a new snapshot and repoints the table, so a re-run
+        never appends twice; append adds files to the current snapshot.
         """
         out = self.conform(df, spec)
         writer_df = out.hint("rebalance", spec.distribution_key) if spec.distribution_key else out
-        writer = writer_df.write.format("parquet").mode(mode)
+        writer = writer_df.write.format("parquet").mode(mode).option("path", self.snapshot_path(spec.name))
         if spec.distribution_key:
             writer = writer.bucketBy(self.buckets, spec.distribution_key)
             if spec.sort_keys:
@@ -87,5 +108,7 @@ class Warehouse:
         if mode == "append" and self.exists(name):
             df.write.insertInto(self.name(name))
         else:
-            df.write.format("parquet").mode(mode).saveAsTable(self.name(name))
+            df.write.format("parquet").mode(mode).option("path", self.snapshot_path(name)).saveAsTable(
+                self.name(name)
+            )
         return self.table(name)
