@@ -65,29 +65,29 @@ FROM a LEFT JOIN song_records s
 
 def build_songplays(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build and store the songplays fact (clustered by song_id, sorted by user, artist, time)."""
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_source(spark, root)
     facts = model.build_songplays(staged_events(spark, root), staged_songs(spark, root), buckets=wh.buckets)
     return wh.write(facts, SONGPLAYS)
 
 
 def build_users(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_source(spark, root)
     return wh.write(model.build_users(staged_events(spark, root)), USERS)
 
 
 def build_songs(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_source(spark, root)
     return wh.write(model.build_songs(staged_songs(spark, root)), SONGS)
 
 
 def build_artists(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_source(spark, root)
     return wh.write(model.build_artists(staged_songs(spark, root)), ARTISTS)
 
 
 def build_time(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the time dimension of the matched plays' start times, sorted by start_time."""
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_source(spark, root)
     facts = model.songplay_facts(staged_events(spark, root), staged_songs(spark, root))
     return wh.write(model.build_time(facts), TIME)
 

@@ -11,6 +11,8 @@ its sort keys, so joins on equal bucket counts (songplays and songs on
 
 from __future__ import annotations
 
+import hashlib
+import re
 import uuid
 from collections.abc import Iterable
 from datetime import datetime, timezone
@@ -38,6 +40,26 @@ class Warehouse:
         self.root = (root or f"{warehouse_dir(spark)}/{database}_snapshots").rstrip("/")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
+    @classmethod
+    def for_source(cls, spark: SparkSession, root: str, buckets: int | None = None) -> "Warehouse":
+        """The warehouse fed from one input folder: its own database, named after the folder.
+
+        Keeping one database per source keeps merges and appends from one
+        source out of another's tables.
+        """
+        tail = re.sub(r"[^a-z0-9]+", "_", root.rstrip("/").rsplit("/", 1)[-1].lower()).strip("_")
+        digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:8]
+        return cls(spark, f"{DEFAULT_DATABASE}_{tail}_{digest}", buckets=buckets)
+
+    def location(self, table: str) -> str:
+        """The folder of the table's current snapshot."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
+        return next(r.data_type for r in rows if r.col_name == "Location")
+
+    def read_snapshot(self, table: str) -> DataFrame:
+        """The current snapshot read by path: safe to read while writing the table's next snapshot."""
+        return self.spark.read.schema(self.table(table).schema).parquet(self.location(table))
+
     def snapshot_path(self, table: str) -> str:
         """A new, unused folder for the next version of ``table``."""
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -47,7 +69,7 @@ class Warehouse:
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))

@@ -108,3 +108,63 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(
         "source_file", F.col("line_no").cast("int").alias("line_no"), "reason", "line"
     )
+
+
+def single_objects(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Lines that are exactly one JSON object, as ``obj`` (trimmed text), with ``keep``."""
+    trimmed = F.regexp_replace(F.col(line_col), r"^\s+|\s+$", "")
+    arr = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), T.ArrayType(T.StringType()), _STRICT_JSON)
+    return lines.select(*keep, trimmed.alias("obj"), arr.alias("_arr")).where(
+        F.col("_arr").isNotNull()
+        & (F.size("_arr") == 1)
+        & F.col("obj").startswith("{")
+        & F.col("obj").endswith("}")
+    ).drop("_arr")
+
+
+def infer_json_schema(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """(field, inferred_type, non_null, present) over the top-level keys of JSON-object lines.
+
+    Each object is read twice inside the JVM: as ``map<string, variant>`` for the
+    JSON type of every value, and as ``map<string, string>`` for the number text,
+    which tells ``1`` (integer) from ``1.0`` (not an integer).  The per-key
+    verdict is one aggregation: 'bigint' when every value is an integer within
+    64 bits, 'double' when all are numbers and some are not integers, 'boolean'
+    when all are booleans, else 'string' (all strings, mixed, or all null).
+    """
+    objs = single_objects(lines, line_col)
+    pairs = objs.select(
+        F.from_json("obj", "map<string,string>", _STRICT_JSON).alias("_txt"),
+        F.explode(F.from_json("obj", "map<string,variant>", _STRICT_JSON)).alias("field", "_v"),
+    )
+    kind_name = F.expr("schema_of_variant(_v)")
+    text = F.element_at("_txt", F.col("field"))
+    integral_type = kind_name.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$")
+    integer_text = text.rlike(r"^-?[0-9]+$")
+    kind = (
+        F.when(kind_name == "VOID", F.lit("null"))
+        .when(kind_name == "BOOLEAN", F.lit("boolean"))
+        .when(kind_name == "STRING", F.lit("string"))
+        .when(integral_type & integer_text & text.try_cast("bigint").isNotNull(), F.lit("int64"))
+        .when(integral_type & integer_text, F.lit("bigint_overflow"))
+        .when(kind_name.rlike(r"^(DECIMAL|DOUBLE|FLOAT|BIGINT|INT)"), F.lit("fraction"))
+        .otherwise(F.lit("other"))
+    )
+    typed = pairs.select("field", kind.alias("kind"))
+    nn = F.col("kind") != "null"
+    stats = typed.groupBy("field").agg(
+        F.count(F.lit(1)).alias("present"),
+        F.count_if(nn).alias("non_null"),
+        F.count_if(F.col("kind") == "int64").alias("_int"),
+        F.count_if(F.col("kind").isin("int64", "bigint_overflow", "fraction")).alias("_num"),
+        F.count_if(F.col("kind") == "fraction").alias("_frac"),
+        F.count_if(F.col("kind") == "boolean").alias("_bool"),
+    )
+    inferred = (
+        F.when(F.col("non_null") == 0, F.lit("string"))
+        .when(F.col("_int") == F.col("non_null"), F.lit("bigint"))
+        .when((F.col("_num") == F.col("non_null")) & (F.col("_frac") > 0), F.lit("double"))
+        .when(F.col("_bool") == F.col("non_null"), F.lit("boolean"))
+        .otherwise(F.lit("string"))
+    )
+    return stats.select("field", inferred.alias("inferred_type"), "non_null", "present")
