@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 from cadence.functions.time import epoch_millis_to_timestamp
 from cadence.specs import TableSpec
 
+# Characters trimmed from both ends of a line: space, tab, newline, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
 MALFORMED = "malformed"
 BAD_VALUE = "bad_value"
 
@@ -38,22 +40,27 @@ _STRICT_JSON = {
 _INTEGRAL = {"int": "int", "bigint": "bigint", "timestamp_ntz": "bigint"}
 
 
-def _convert(raw: Column, dtype: str) -> tuple[Column, Column]:
-    """(typed value, is_bad) for one raw text value."""
-    empty = raw.isNull() | (raw == F.lit(""))
+def _convert(raw: Column, dtype: str) -> Column:
+    """The typed value of one raw text value; NULL when absent, ``""`` or not convertible.
+
+    Integers take a fast exact path (a plain integer string) and fall back to a
+    decimal reading only for other spellings such as ``1.0`` or ``1e3``, which
+    are accepted when whole.  The CASE branches are evaluated lazily.
+    """
     if dtype == "string":
-        return raw, F.lit(False)
+        return raw
+    empty = raw.isNull() | (raw == F.lit(""))
     if dtype in _INTEGRAL:
+        target = _INTEGRAL[dtype]
+        fast = raw.try_cast(target)
         dec = raw.try_cast("decimal(38,18)")
-        whole = F.when(dec.isNotNull() & ((dec % 1) == 0), dec.try_cast(_INTEGRAL[dtype]))
-        typed = F.when(~empty, whole)
-        if dtype == "timestamp_ntz":
-            typed = epoch_millis_to_timestamp(typed)
-        return typed, ~empty & whole.isNull()
+        slow = F.when(dec.isNotNull() & ((dec % 1) == 0), dec.try_cast(target))
+        typed = F.when(empty, F.lit(None).cast(target)).when(fast.isNotNull(), fast).otherwise(slow)
+        return epoch_millis_to_timestamp(typed) if dtype == "timestamp_ntz" else typed
     if dtype == "double":
         num = raw.try_cast("double")
-        finite = num.isNotNull() & ~F.isnan(num) & (F.abs(num) < F.lit(float("inf")))
-        return F.when(~empty & finite, num), ~empty & ~finite
+        finite = ~F.isnan(num) & (F.abs(num) < F.lit(float("inf")))
+        return F.when(~empty & finite, num)
     raise ValueError(f"no JSON conversion for {dtype}")
 
 
@@ -66,33 +73,52 @@ def parse_json_lines(
     """Typed rows of ``spec`` plus ``reason`` (NULL when accepted) for non-blank lines.
 
     Output columns: ``keep``, the original ``line``, ``reason``, then the spec's
-    columns (NULL on rejected lines).  Runs per row inside the JVM.
+    columns (NULL on rejected lines).  The work is layered so every value is
+    parsed and converted once: JSON -> raw text per key -> typed value -> verdict.
     """
-    trimmed = F.regexp_replace(F.col(line_col), r"^\s+|\s+$", "")
+    trimmed = F.btrim(F.col(line_col), F.lit(WHITE_SPACE))
     record = T.ArrayType(T.StructType([T.StructField(c.key, T.StringType()) for c in spec.columns]))
     parsed = lines.select(
         *keep,
         F.col(line_col).alias("line"),
         trimmed.alias("_trimmed"),
-        F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), record, _STRICT_JSON).alias("_arr"),
     ).where(F.col("_trimmed") != F.lit(""))
+    parsed = parsed.select(
+        *keep,
+        "line",
+        "_trimmed",
+        F.from_json(F.concat(F.lit("["), F.col("_trimmed"), F.lit("]")), record, _STRICT_JSON).alias("_arr"),
+    )
     one_object = (
         F.col("_arr").isNotNull()
         & (F.size("_arr") == 1)
         & F.col("_trimmed").startswith("{")
         & F.col("_trimmed").endswith("}")
     )
-    rec = F.col("_arr").getItem(0)
-    typed, bad = [], []
-    for c in spec.columns:
-        value, is_bad = _convert(rec.getField(c.key), c.dtype)
-        typed.append((c.name, value))
-        bad.append(is_bad)
-    any_bad = reduce(operator.or_, bad)
-    reason = F.when(~one_object, F.lit(MALFORMED)).when(any_bad, F.lit(BAD_VALUE))
-    staged = parsed.select(*keep, "line", reason.alias("reason"), *[v.alias(n) for n, v in typed])
+    raw_names = [f"_raw{i}" for i in range(len(spec.columns))]
+    raws = parsed.select(
+        *keep,
+        "line",
+        one_object.alias("_ok"),
+        *[F.col("_arr").getItem(0).getField(c.key).alias(r) for c, r in zip(spec.columns, raw_names)],
+    )
+    typed = raws.select(
+        *keep,
+        "line",
+        "_ok",
+        *raw_names,
+        *[_convert(F.col(r), c.dtype).alias(c.name) for c, r in zip(spec.columns, raw_names)],
+    )
+    bad = [
+        (F.col(r).isNotNull() & (F.col(r) != F.lit("")) & F.col(c.name).isNull())
+        for c, r in zip(spec.columns, raw_names)
+        if c.dtype != "string"
+    ]
+    any_bad = reduce(operator.or_, bad) if bad else F.lit(False)
+    reason = F.when(~F.col("_ok"), F.lit(MALFORMED)).when(any_bad, F.lit(BAD_VALUE))
+    judged = typed.select(*keep, "line", reason.alias("reason"), *spec.names)
     accepted = F.col("reason").isNull()
-    return staged.select(
+    return judged.select(
         *keep,
         "line",
         "reason",
@@ -112,7 +138,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def single_objects(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Lines that are exactly one JSON object, as ``obj`` (trimmed text), with ``keep``."""
-    trimmed = F.regexp_replace(F.col(line_col), r"^\s+|\s+$", "")
+    trimmed = F.btrim(F.col(line_col), F.lit(WHITE_SPACE))
     arr = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), T.ArrayType(T.StringType()), _STRICT_JSON)
     return lines.select(*keep, trimmed.alias("obj"), arr.alias("_arr")).where(
         F.col("_arr").isNotNull()
