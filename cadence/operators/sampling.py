@@ -19,14 +19,14 @@ def sample_by_stratum(events: DataFrame, stratum: str, fraction: float = 0.01, s
 
     The draw is a hash of the event's identifying columns, so every copy of an
     event gets the same draw and the sample is de-duplicated afterwards, on the
-    small sampled part only.  Each stratum also keeps its lowest-draw event, so
-    rare strata are never empty; that adds at most one row per stratum.
+    small sampled part only.  Each stratum also keeps its lowest-draw event
+    (a ``min_by`` aggregate, so a dominant stratum is combined per task rather
+    than joined), so rare strata are never empty; that adds at most one row per
+    stratum.
     """
     ident = event_columns(events)
     drawn = events.withColumn("_u", uniform_draw(ident, seed))
-    floor_ = drawn.groupBy(stratum).agg(F.min("_u").alias("_min_u"))
-    kept = drawn.join(floor_, drawn[stratum].eqNullSafe(floor_[stratum]), "left").where(
-        (F.col("_u") < F.lit(fraction)) | (F.col("_u") == F.col("_min_u"))
-    ).select(drawn["*"])
+    lowest = drawn.groupBy(stratum).agg(F.min_by(F.struct(*events.columns), F.col("_u")).alias("_row")).select("_row.*")
+    kept = drawn.where(F.col("_u") < F.lit(fraction)).select(*events.columns).unionByName(lowest)
     extra = [c for c in events.columns if c not in ident]
     return kept.groupBy(*ident).agg(*[F.min(c).alias(c) for c in extra]).select(*events.columns)

@@ -161,3 +161,68 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def status_errors_by_page(spark: SparkSession, root: str) -> DataFrame:
     return quality.status_errors_by_page(listen_events(spark, root))
+
+
+_STAR_SQL = """
+WITH plays AS (
+  SELECT epoch_ms(ts) AS start_time, TRY_CAST(NULLIF(userId, '') AS INTEGER) AS user_id, level,
+         song, artist, sessionId AS session_id, location, userAgent AS user_agent,
+         firstName, lastName, gender
+  FROM listen_events WHERE page = 'NextSong'
+), facts AS (
+  SELECT DISTINCT p.start_time, p.user_id, p.level, s.song_id, s.artist_id, p.session_id, p.location, p.user_agent
+  FROM plays p JOIN song_records s ON p.song = s.title AND p.artist = s.artist_name
+), users AS (
+  SELECT DISTINCT user_id, firstName AS first_name, lastName AS last_name, gender, level FROM plays
+), songs AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_records),
+artists AS (
+  SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
+         artist_latitude AS latitude, artist_longitude AS longitude
+  FROM song_records
+), time AS (SELECT DISTINCT start_time FROM facts)
+"""
+
+
+def _nulls(table: str, cols: list[str]) -> list[str]:
+    return [
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, COUNT(*) FILTER (WHERE {c} IS NULL) AS violations FROM {table}"
+        for c in cols
+    ]
+
+
+# NULLs in each declared NOT NULL column of the star tables (songplay ids are never NULL).
+CHECK_NOT_NULL_SQL = _STAR_SQL + "\nUNION ALL\n".join(
+    ["SELECT 'songplays' AS table_name, 'songplay_id' AS column_name, CAST(0 AS BIGINT) AS violations"]
+    + _nulls("facts", ["start_time", "user_id", "level", "session_id", "location", "user_agent"])
+    + _nulls("users", ["user_id", "first_name", "last_name", "gender", "level"])
+    + _nulls("songs", ["song_id", "artist_id", "year", "duration"])
+    + _nulls("artists", ["artist_id", "name"])
+    + _nulls("time", ["start_time"])
+    + [f"SELECT 'time', '{c}', COUNT(*) FILTER (WHERE start_time IS NULL) FROM time" for c in ("hour", "day", "week", "month", "year", "weekday")]
+).replace("SELECT 'facts'", "SELECT 'songplays'")
+
+# Declared primary-key values held by two or more rows (songplay ids and start times are unique).
+CHECK_PRIMARY_KEYS_SQL = _STAR_SQL + """
+SELECT 'users' AS table_name, CAST(user_id AS VARCHAR) AS key_value, COUNT(*) AS n FROM users
+WHERE user_id IS NOT NULL GROUP BY user_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'songs', song_id, COUNT(*) FROM songs WHERE song_id IS NOT NULL GROUP BY song_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'artists', artist_id, COUNT(*) FROM artists WHERE artist_id IS NOT NULL GROUP BY artist_id HAVING COUNT(*) > 1
+"""
+
+# Fact values with no dimension row, and NULL fact values, per foreign key.
+CHECK_FOREIGN_KEYS_SQL = _STAR_SQL + """
+SELECT 'start_time' AS column_name,
+       COUNT(*) FILTER (WHERE start_time IS NOT NULL AND start_time NOT IN (SELECT start_time FROM time WHERE start_time IS NOT NULL)) AS orphans,
+       COUNT(*) FILTER (WHERE start_time IS NULL) AS null_values FROM facts
+UNION ALL
+SELECT 'user_id', COUNT(*) FILTER (WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM users WHERE user_id IS NOT NULL)),
+       COUNT(*) FILTER (WHERE user_id IS NULL) FROM facts
+UNION ALL
+SELECT 'song_id', COUNT(*) FILTER (WHERE song_id IS NOT NULL AND song_id NOT IN (SELECT song_id FROM songs WHERE song_id IS NOT NULL)),
+       COUNT(*) FILTER (WHERE song_id IS NULL) FROM facts
+UNION ALL
+SELECT 'artist_id', COUNT(*) FILTER (WHERE artist_id IS NOT NULL AND artist_id NOT IN (SELECT artist_id FROM artists WHERE artist_id IS NOT NULL)),
+       COUNT(*) FILTER (WHERE artist_id IS NULL) FROM facts
+"""

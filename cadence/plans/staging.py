@@ -218,3 +218,112 @@ def incremental_load_new_files(
     finally:
         parsed.unpersist()
     return result
+
+
+def _duck_lines(table: str, where: str = "") -> str:
+    """DuckDB text: non-blank trimmed lines, whether each is one JSON object, typed values."""
+    return f"""
+WITH l AS (
+  SELECT source_file, line_no, line,
+         regexp_replace(line, '^[ \\t\\n\\x0b\\f\\r]+|[ \\t\\n\\x0b\\f\\r]+$', '', 'g') AS t
+  FROM {table} {where}
+), v AS (
+  SELECT *, CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END AS ok
+  FROM l WHERE t <> ''
+)"""
+
+
+def _duck_value(key: str, dtype: str) -> tuple[str, str]:
+    """(typed value, is-bad) DuckDB expressions for one column read from object text ``t``."""
+    r = f"CASE WHEN ok THEN json_extract_string(t, '$.\"{key}\"') END"
+    ty = f"CASE WHEN ok THEN json_type(t, '$.\"{key}\"') END"
+    if dtype == "string":
+        return r, "false"
+    s = f"trim({r})"
+    if dtype in ("int", "bigint", "timestamp_ntz"):
+        target = "INTEGER" if dtype == "int" else "BIGINT"
+        as_double = f"TRY_CAST({s} AS DOUBLE)"
+        whole = f"CASE WHEN {as_double} = floor({as_double}) THEN TRY_CAST({as_double} AS {target}) END"
+        text = (
+            f"CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+') THEN TRY_CAST({s} AS {target}) ELSE {whole} END"
+        )
+        typed = (
+            f"CASE WHEN {ty} IN ('UBIGINT', 'BIGINT') THEN TRY_CAST({r} AS {target}) "
+            f"WHEN {ty} = 'DOUBLE' THEN {whole} "
+            f"WHEN {ty} = 'VARCHAR' AND {r} <> '' THEN {text} END"
+        )
+    else:
+        typed = (
+            f"CASE WHEN {ty} IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST({r} AS DOUBLE) "
+            f"WHEN {ty} = 'VARCHAR' AND {r} <> '' AND isfinite(TRY_CAST({s} AS DOUBLE)) THEN TRY_CAST({s} AS DOUBLE) END"
+        )
+    bad = f"({r} IS NOT NULL AND NOT ({ty} = 'VARCHAR' AND {r} = '') AND ({typed}) IS NULL)"
+    if dtype == "timestamp_ntz":
+        typed = f"epoch_ms({typed})"
+    return typed, bad
+
+
+def duckdb_load_sql(spec, table: str, rejected: bool = False, keep: bool = False, where: str = "") -> str:
+    """DuckDB SQL stating a staging load: accepted rows, or rejected lines with reasons."""
+    values = [(c.name, *_duck_value(c.key, c.dtype)) for c in spec.columns]
+    any_bad = " OR ".join(f"COALESCE({b}, false)" for _, _, b in values)
+    judged = (
+        _duck_lines(table, where)
+        + f""", j AS (
+  SELECT *, CASE WHEN NOT ok THEN 'malformed' WHEN {any_bad} THEN 'bad_value' END AS reason FROM v
+)"""
+    )
+    if rejected:
+        return judged + "\nSELECT source_file, line_no, reason, line FROM j WHERE reason IS NOT NULL"
+    head = "source_file, line_no, " if keep else ""
+    cols = ", ".join(f"{typed} AS {name}" for name, typed, _ in values)
+    return judged + f"\nSELECT {head}{cols} FROM j WHERE reason IS NULL"
+
+
+# The accepted event rows of a staging load of every log line.
+LOAD_STAGING_EVENTS_SQL = duckdb_load_sql(STAGING_EVENTS, "log_lines")
+# The event lines a staging load rejects, with the reason.
+REJECT_BAD_EVENT_LINES_SQL = duckdb_load_sql(STAGING_EVENTS, "log_lines", rejected=True)
+# The accepted song rows of a staging load of every song line.
+LOAD_STAGING_SONGS_SQL = duckdb_load_sql(STAGING_SONGS, "song_lines")
+# Rows loaded and lines rejected per staging table.
+LOAD_STAGING_SQL = f"""
+SELECT 'staging_events' AS table_name,
+       (SELECT COUNT(*) FROM ({LOAD_STAGING_EVENTS_SQL})) AS loaded_rows,
+       (SELECT COUNT(*) FROM ({REJECT_BAD_EVENT_LINES_SQL})) AS rejected_lines
+UNION ALL
+SELECT 'staging_songs',
+       (SELECT COUNT(*) FROM ({LOAD_STAGING_SONGS_SQL})),
+       (SELECT COUNT(*) FROM ({duckdb_load_sql(STAGING_SONGS, "song_lines", rejected=True)}))
+"""
+# Pending log lines (beyond the most lines any run took from their file), loaded.
+INCREMENTAL_LOAD_NEW_FILES_SQL = duckdb_load_sql(
+    STAGING_EVENTS,
+    "log_lines",
+    keep=True,
+    where="""WHERE source_file IN (
+    SELECT object_key FROM store_objects WHERE starts_with(object_key, 'log_data/') AND ends_with(object_key, '.json'))
+  AND line_no > COALESCE((SELECT MAX(rows_loaded) FROM load_history h WHERE h.object_key = log_lines.source_file), 0)""",
+)
+# The JSON data files under the log and song prefixes.
+LIST_SOURCE_FILES_SQL = """
+SELECT object_key, size_bytes FROM store_objects
+WHERE (starts_with(object_key, 'log_data/') OR starts_with(object_key, 'song_data/')) AND ends_with(object_key, '.json')
+"""
+
+# Row counts of the seven tables of a full load and build from the raw lines.
+RUN_ETL_SQL = f"""
+WITH se AS ({LOAD_STAGING_EVENTS_SQL}),
+ss AS ({LOAD_STAGING_SONGS_SQL}),
+facts AS (
+  SELECT DISTINCT e.ts, e.userId, e.level, s.song_id, s.artist_id, e.session_id, e.location, e.userAgent
+  FROM se e JOIN ss s ON e.song = s.title AND e.artist = s.artist_name WHERE e.page = 'NextSong'
+)
+SELECT 'staging_events' AS table_name, (SELECT COUNT(*) FROM se) AS row_count
+UNION ALL SELECT 'staging_songs', (SELECT COUNT(*) FROM ss)
+UNION ALL SELECT 'songplays', (SELECT COUNT(*) FROM facts)
+UNION ALL SELECT 'users', (SELECT COUNT(*) FROM (SELECT DISTINCT userId, firstName, lastName, gender, level FROM se WHERE page = 'NextSong'))
+UNION ALL SELECT 'songs', (SELECT COUNT(*) FROM (SELECT DISTINCT song_id, title, artist_id, year, duration FROM ss))
+UNION ALL SELECT 'artists', (SELECT COUNT(*) FROM (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM ss))
+UNION ALL SELECT 'time', (SELECT COUNT(DISTINCT ts) FROM facts)
+"""
