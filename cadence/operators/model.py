@@ -132,12 +132,13 @@ def build_time(songplays: DataFrame) -> DataFrame:
     return songplays.select("start_time").distinct().select("start_time", *calendar_parts("start_time"))
 
 
-def songplay_candidates_weighted(events: DataFrame, song_records: DataFrame) -> DataFrame:
+def songplay_candidates_weighted(events: DataFrame, song_records: DataFrame, null_safe: bool = True) -> DataFrame:
     """The exploratory fact as (row, weight): weight copies of each row.
 
     Each play looks up every record of its artist name (taking its artist id),
     then every record with its title and that artist id (taking its song id);
-    both lookups are left joins that treat NULL as equal to NULL.  Instead of
+    both lookups are left joins that treat NULL as equal to NULL (plain equality
+    with ``null_safe=False``).  Instead of
     joining raw records, each lookup side is first grouped with its record
     count, so the joins stay small and the multiplication becomes a weight.
     """
@@ -147,13 +148,14 @@ def songplay_candidates_weighted(events: DataFrame, song_records: DataFrame) ->
     by_artist = song_records.groupBy(
         F.col("artist_name").alias("_a_name"), F.col("artist_id")
     ).agg(F.count(F.lit(1)).alias("_w1"))
-    step1 = plays.join(by_artist, plays["artist"].eqNullSafe(by_artist["_a_name"]), "left")
+    eq = (lambda a, b: a.eqNullSafe(b)) if null_safe else (lambda a, b: a == b)
+    step1 = plays.join(by_artist, eq(plays["artist"], by_artist["_a_name"]), "left")
     by_song = song_records.groupBy(
         F.col("title").alias("_title"), F.col("artist_id").alias("_a_id"), F.col("song_id")
     ).agg(F.count(F.lit(1)).alias("_w2"))
     step2 = step1.join(
         by_song,
-        step1["song"].eqNullSafe(by_song["_title"]) & step1["artist_id"].eqNullSafe(by_song["_a_id"]),
+        eq(step1["song"], by_song["_title"]) & eq(step1["artist_id"], by_song["_a_id"]),
         "left",
     )
     return step2.select(
@@ -172,12 +174,12 @@ def songplay_candidates_weighted(events: DataFrame, song_records: DataFrame) ->
 CANDIDATE_COLUMNS = ["ts", "userId", "level", "song_id", "artist_id", "sessionId", "location", "userAgent"]
 
 
-def songplay_candidates(events: DataFrame, song_records: DataFrame) -> DataFrame:
+def songplay_candidates(events: DataFrame, song_records: DataFrame, null_safe: bool = True) -> DataFrame:
     """Every play with artist and song ids looked up separately; repeats kept.
 
     A play repeats once per record of its artist and per matching song record.
     """
-    weighted = songplay_candidates_weighted(events, song_records)
+    weighted = songplay_candidates_weighted(events, song_records, null_safe)
     return weighted.select(*CANDIDATE_COLUMNS, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("weight"))).alias("_copy")).drop(
         "_copy"
     )
