@@ -327,3 +327,39 @@ UNION ALL SELECT 'songs', (SELECT COUNT(*) FROM (SELECT DISTINCT song_id, title,
 UNION ALL SELECT 'artists', (SELECT COUNT(*) FROM (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM ss))
 UNION ALL SELECT 'time', (SELECT COUNT(DISTINCT ts) FROM facts)
 """
+
+# Top-level keys of the log objects: JSON type of their values and how often they are present.
+INFER_EVENT_SCHEMA_SQL = (
+    _duck_lines("log_lines")
+    + """, kv AS (
+  SELECT unnest(json_keys(t)) AS field, t FROM v WHERE ok
+), typed AS (
+  SELECT field, json_type(t, '$."' || field || '"') AS ty, json_extract(t, '$."' || field || '"')::VARCHAR AS raw FROM kv
+), k AS (
+  SELECT field,
+         CASE WHEN ty = 'NULL' THEN 'null'
+              WHEN ty = 'BOOLEAN' THEN 'boolean'
+              WHEN ty = 'VARCHAR' THEN 'string'
+              WHEN ty = 'BIGINT' OR (ty = 'UBIGINT' AND TRY_CAST(raw AS BIGINT) IS NOT NULL) THEN 'int64'
+              WHEN ty IN ('UBIGINT', 'DOUBLE') AND regexp_full_match(raw, '-?[0-9]+') THEN 'big'
+              WHEN ty IN ('UBIGINT', 'DOUBLE') THEN 'fraction'
+              ELSE 'other' END AS kind
+  FROM typed
+)
+SELECT field,
+       CASE WHEN COUNT(*) FILTER (WHERE kind <> 'null') = 0 THEN 'string'
+            WHEN COUNT(*) FILTER (WHERE kind = 'int64') = COUNT(*) FILTER (WHERE kind <> 'null') THEN 'bigint'
+            WHEN COUNT(*) FILTER (WHERE kind IN ('int64', 'big', 'fraction')) = COUNT(*) FILTER (WHERE kind <> 'null')
+                 AND COUNT(*) FILTER (WHERE kind = 'fraction') > 0 THEN 'double'
+            WHEN COUNT(*) FILTER (WHERE kind = 'boolean') = COUNT(*) FILTER (WHERE kind <> 'null') THEN 'boolean'
+            ELSE 'string' END AS inferred_type,
+       COUNT(*) FILTER (WHERE kind <> 'null') AS non_null,
+       COUNT(*) AS present
+FROM k GROUP BY field
+"""
+)
+
+# Seven empty tables after a reset.
+CREATE_STAR_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{s.name}' AS table_name, CAST(0 AS BIGINT) AS row_count" for s in CREATE_ORDER
+)
