@@ -286,3 +286,21 @@ def top_locations(spark: SparkSession, root: str) -> DataFrame:
 def listening_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Per-user listening sessions split by thirty minutes without a play."""
     return engagement.listening_sessions(listen_events(spark, root))
+
+
+# Sessions of distinct plays per logged-in user, split after more than thirty minutes without a play.
+LISTENING_SESSIONS_SQL = """
+WITH ev AS (
+  SELECT DISTINCT artist, auth, firstName, gender, itemInSession, lastName, length, level, location,
+         method, page, registration, sessionId, song, status, ts, userAgent, userId
+  FROM listen_events WHERE page = 'NextSong' AND userId <> ''
+), p AS (
+  SELECT TRY_CAST(userId AS INTEGER) AS user_id, ts FROM ev WHERE TRY_CAST(userId AS INTEGER) IS NOT NULL
+), g AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) <= 1800000 THEN 0 ELSE 1 END AS s FROM p
+), n AS (
+  SELECT *, SUM(s) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS k FROM g
+)
+SELECT user_id, epoch_ms(MIN(ts)) AS session_start, epoch_ms(MAX(ts) + 1800000) AS session_end, COUNT(*) AS plays
+FROM n GROUP BY user_id, k
+"""
