@@ -74,7 +74,7 @@ def parse_json_lines(
 
     Output columns: ``keep``, the original ``line``, ``reason``, then the spec's
     columns (NULL on rejected lines).  The work is layered so every value is
-    parsed and converted once: JSON -> raw text per key -> typed value -> verdict.
+    parsed and converted once: JSON -> raw text per key -> typed value -> outcome.
     """
     trimmed = F.btrim(F.col(line_col), F.lit(WHITE_SPACE))
     record = T.ArrayType(T.StructType([T.StructField(c.key, T.StringType()) for c in spec.columns]))
@@ -154,7 +154,7 @@ def infer_json_schema(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Each object is read twice inside the JVM: as ``map<string, variant>`` for the
     JSON type of every value, and as ``map<string, string>`` for the number text,
     which tells ``1`` (integer) from ``1.0`` (not an integer).  The per-key
-    verdict is one aggregation: 'bigint' when every value is an integer within
+    outcome is one aggregation: 'bigint' when every value is an integer within
     64 bits, 'double' when all are numbers and some are not integers, 'boolean'
     when all are booleans, else 'string' (all strings, mixed, or all null).
     """

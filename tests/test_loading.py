@@ -10,7 +10,7 @@ from cadence.sources.json_lines import accepted_rows, infer_json_schema, parse_j
 from cadence.specs import STAGING_EVENTS, STAGING_SONGS
 from tests.compare import assert_same_rows, data_dir, rows_of_spark
 from tests.fixtures import lines_frame
-from tests.reference_parsing import load
+from tests.brute_force_parsing import load
 
 COLUMNS = [(c.name, c.key, c.dtype) for c in STAGING_EVENTS.columns]
 
