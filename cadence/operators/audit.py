@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from cadence.specs import TableSpec
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
+def union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -105,4 +105,4 @@ def check_foreign_keys(fact: DataFrame, references: dict[str, tuple[DataFrame, s
                 F.coalesce(F.sum(F.when(F.col(col).isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_values"),
             ).select(F.lit(col).alias("column_name"), "orphans", "null_values")
         )
-    return _union(parts)
+    return union_all(parts)

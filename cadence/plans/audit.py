@@ -115,7 +115,7 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """NULLs in the declared NOT NULL columns of each star table; rows are kept."""
     tables = _built(spark, root)
     specs = {"songplays": SONGPLAYS, "users": USERS, "songs": SONGS, "artists": ARTISTS, "time": TIME}
-    return audit._union([audit.check_not_null(tables[n], specs[n]) for n in specs])
+    return audit.union_all([audit.check_not_null(tables[n], specs[n]) for n in specs])
 
 
 def check_widths(spark: SparkSession, root: str) -> DataFrame:
@@ -129,7 +129,7 @@ def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
     """Declared primary-key values held by more than one row of the built star schema."""
     tables = _built(spark, root)
     specs = {"songplays": SONGPLAYS, "users": USERS, "songs": SONGS, "artists": ARTISTS, "time": TIME}
-    return audit._union([audit.check_primary_key(tables[n], n, specs[n].primary_key) for n in specs])
+    return audit.union_all([audit.check_primary_key(tables[n], n, specs[n].primary_key) for n in specs])
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:

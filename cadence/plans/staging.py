@@ -124,20 +124,20 @@ def run_etl(spark: SparkSession, root: str, warehouse: Warehouse | None = None,
     star = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
     nn = [audit.check_not_null(wh.table(s.name), s) for s in star]
     pk = [audit.check_primary_key(wh.table(s.name), s.name, s.primary_key) for s in star]
-    wh.write_plain(audit._union(nn), "not_null_violations")
-    wh.write_plain(audit._union(pk), "key_violations")
+    wh.write_plain(audit.union_all(nn), "not_null_violations")
+    wh.write_plain(audit.union_all(pk), "key_violations")
     counts = [
         wh.table(s.name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(s.name).alias("table_name"), "row_count")
         for s in (STAGING_EVENTS, STAGING_SONGS, *star)
     ]
-    return audit._union(counts)
+    return audit.union_all(counts)
 
 
 def create_star_tables(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Drop and recreate the seven tables, empty and typed; report (table_name, row_count)."""
     wh = warehouse or Warehouse.for_source(spark, root)
     wh.reset(CREATE_ORDER)
-    return audit._union(
+    return audit.union_all(
         [
             wh.table(s.name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(s.name).alias("table_name"), "row_count")
             for s in CREATE_ORDER

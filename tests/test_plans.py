@@ -17,7 +17,11 @@ def _plan(df):
 def test_filters_and_columns_reach_the_scan(spark):
     plan = _plan(reports.top_songs(spark, data_dir("sf0.001")))
     assert "EqualTo(page,NextSong)" in plan
-    assert "registration" not in plan.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in plan else True
+    scans = [line for line in plan.split("\n") if "listen_events.parquet" in line]
+    assert scans
+    for line in scans:
+        schema = line.split("ReadSchema:")[1]
+        assert "registration" not in schema and "arrived_at" not in schema and "auth" not in schema
 
 
 def test_no_python_in_the_builders(spark):
