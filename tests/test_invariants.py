@@ -61,3 +61,23 @@ def test_rerun_replaces_tables(spark):
     first = jobs.build_users(spark, root, wh).count()
     second = jobs.build_users(spark, root, wh).count()
     assert first == second
+
+
+def test_merge_keeps_existing_ids_and_numbers_new_ones_above(spark):
+    from cadence.plans.inputs import listen_events
+
+    root = data_dir("sf0.001")
+    wh = Warehouse(spark, database="test_merge_ids")
+    merged = history.merge_songplays_increment(spark, root, wh)
+    events = listen_events(spark, root)
+    earlier = model.stage_listen_events(events.where(F.col("arrived_at") < F.lit(history.INCREMENT_CUTOFF)))
+    existing = model.build_songplays(earlier, staged_songs(spark, root), buckets=wh.buckets)
+    cols = model.FACT_COLUMNS
+    key = lambda r: tuple((v is None, str(v)) for v in (r[c] for c in cols))
+    before = {key(r): r.songplay_id for r in existing.collect()}
+    top = max(before.values(), default=0)
+    for r in merged.collect():
+        if key(r) in before:
+            assert r.songplay_id == before[key(r)]
+        else:
+            assert r.songplay_id > top
