@@ -1,4 +1,5 @@
-"""Column expressions shared by the jobs; all run inside the JVM (no Python UDFs)."""
+"""Column expressions shared by the jobs: built-in Spark expressions, except the Unicode
+normalisers in `text` (`nfc`, `loose_key`), which are Arrow-batched pandas UDFs."""
 
 from cadence.functions.time import calendar_parts, epoch_millis_to_timestamp, seconds_between
 from cadence.functions.events import (
