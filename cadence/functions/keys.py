@@ -25,7 +25,7 @@ def surrogate_key(
     cols = df.columns
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(n)))
+    keyed = df.withColumn("_bucket", F.coalesce(F.pmod(F.xxhash64(*cols), F.lit(n)), F.lit(0).cast("bigint")))
     order = [F.col(c).asc_nulls_first() for c in cols]
     numbered = keyed.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
