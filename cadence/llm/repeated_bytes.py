@@ -124,13 +124,16 @@ def runs(doc: np.ndarray, place: np.ndarray, length: int) -> tuple[np.ndarray, n
     return doc[fresh], place[fresh], place[last] + length
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, length: int = LENGTH, crowd: int = 4096, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """(doc_id, n_bytes, spans, kept) per row of ``docs`` with an id.
 
     ``spans`` are the maximal runs (begin, end) of bytes covered by a string of
     ``length`` bytes that also starts earlier: in a document with a smaller id,
     or before in the same one, overlaps included.  ``kept`` is the remaining
-    UTF-8 text as bytes.  A null text counts as empty.  Rows that repeat an id
+    UTF-8 text as bytes.  Anchors with more than ``crowd`` different surroundings are
+    compared by 64-bit hashes, which no single task has to gather.  A null text counts as empty.  Rows that repeat an id
     must repeat the text; they are copies of one document and judged alike.
     """
     texts = docs.where(F.col(doc_id).isNotNull()).select(
@@ -155,16 +158,37 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, doc_id: str = "
         .select("doc", F.greatest(F.col("at") - before, F.lit(0)).alias("begin"), (F.col("at") + length).alias("end"))
     )
 
-    differing = firsts.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("key")
-    edges = firsts.join(differing, "key").groupBy(F.col("home.doc").alias("doc")).agg(F.collect_list(F.struct("home.at", "key")).alias("edges"))
+    counts = firsts.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+
+    def places(keys: DataFrame) -> DataFrame:
+        """Texts with the anchors whose surroundings differ from those of the same anchor elsewhere."""
+        edges = firsts.join(keys.select("key"), "key").groupBy(F.col("home.doc").alias("doc"))
+        return texts.join(edges.agg(F.collect_list(F.struct("home.at", "key")).alias("edges")), "doc").select("doc", "text", "edges")
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, whole, edges in zip(batch.column(0), batch.column(1), batch.column(2), strict=True):
+                whole = np.frombuffer(whole.as_buffer(), np.uint8)
+                at = edges.values.field("at").to_numpy()
+                begins = np.unique(at[:, None] - np.arange(before + 1))
+                begins = begins[(begins >= 0) & (begins + length <= len(whole))].astype(np.int64)
+                print_ = Hashes(whole)(begins, begins + length).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(begins), doc.as_py())), pa.array(begins.astype(np.int32)), pa.array(print_)], ["doc", "begin", "print"])
+
+    # An anchor with very many different surroundings doesn't fit into one task: its strings are compared by hash.
+    strings = places(counts.where(F.col("n") > crowd)).mapInArrow(windows, "doc long, begin int, print long")
+    origins = strings.groupBy("print").agg(F.min(F.struct("doc", "begin")).alias("home"))
+    crowded = (
+        strings.join(origins, "print").where(F.struct("doc", "begin") != F.col("home")).select("doc", "begin", (F.col("begin") + length).alias("end"))
+    )
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, whole, places in zip(batch.column(0), batch.column(1), batch.column(2), strict=True):
-                whole, at = whole.as_py(), places.values.field("at").to_numpy()
+            for doc, whole, edges in zip(batch.column(0), batch.column(1), batch.column(2), strict=True):
+                whole, at = whole.as_py(), edges.values.field("at").to_numpy()
                 begins = np.maximum(at - before, 0)
                 parts = [whole[i : j + length] for i, j in zip(begins.tolist(), at.tolist(), strict=True)]
-                columns = [places.values.field("key"), pa.array([doc.as_py()] * len(at), pa.int64()), pa.array(begins.astype(np.int32)), pa.array(parts, pa.binary())]
+                columns = [edges.values.field("key"), pa.array([doc.as_py()] * len(at), pa.int64()), pa.array(begins.astype(np.int32)), pa.array(parts, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "doc", "begin", "bytes"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,9 +214,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, doc_id: str = "
         if rows:
             yield judged(pa.Table.from_batches(held))
 
-    contexts = texts.join(edges, "doc").select("doc", "text", "edges").mapInArrow(surround, "key int, doc long, begin int, bytes binary")
+    contexts = places(counts.where(F.col("n") <= crowd)).mapInArrow(surround, "key int, doc long, begin int, bytes binary")
     partly = contexts.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "doc long, begin int, end int")
-    spans = repeated.union(partly).groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    spans = repeated.union(partly).union(crowded).groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())]))
