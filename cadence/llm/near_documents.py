@@ -143,7 +143,7 @@ def with_elements(docs: DataFrame) -> DataFrame:
 def near_duplicate_classes(
     docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """(doc_id, class_id, class_size, kept) per row of ``docs`` with an id.
+    """(doc_id, class_id, kept) per row of ``docs`` with an id.
 
     Documents are linked if the weighted Jaccard similarity of their five-word
     shingles reaches ``similarity``, and the classes are the components; class_id
@@ -177,15 +177,12 @@ def near_duplicate_classes(
     groups = linked_components(buckets, fetch, similarity)
     links = members.select(F.col("leader").alias("id"), F.col("id").alias("member"))
     classed = links.join(groups, "id", "left").groupBy(F.col("member").alias("id")).agg(F.min(F.coalesce("component", "id")).alias("class_id"))
-    sizes = classed.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
-    classed = classed.join(sizes, "class_id")
     return (
         sketched.select("id")
         .join(classed, "id", "left")
         .select(
             F.col("id").alias(doc_id),
             F.coalesce("class_id", "id").alias("class_id"),
-            F.coalesce("class_size", F.lit(1)).alias("class_size"),
             (F.coalesce("class_id", "id") == F.col("id")).alias("kept"),
         )
     )

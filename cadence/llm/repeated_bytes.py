@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cadence.llm.suffixes import SEPARATOR, shares_prefix, suffix_array
 from cadence.llm.words import mix
+from cadence.session import ensure_checkpoint_dir
 
 LENGTH = 100
 ANCHOR = 32
@@ -136,6 +137,7 @@ def remove_repeated_bytes(
     compared by 64-bit hashes, which no single task has to gather.  A null text counts as empty.  Rows that repeat an id
     must repeat the text; they are copies of one document and judged alike.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.where(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).cast("long").alias("doc"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text")
     )
@@ -149,7 +151,7 @@ def remove_repeated_bytes(
 
     found = texts.mapInArrow(locate, "doc long, at int, key int, around long")
     again = found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("key")
-    shared = found.join(again, "key")
+    shared = found.join(again, "key").checkpoint()
     firsts = shared.groupBy("key", "around").agg(F.min(F.struct("doc", "at")).alias("home"))
     before = length - ANCHOR
     repeated = (
@@ -158,7 +160,7 @@ def remove_repeated_bytes(
         .select("doc", F.greatest(F.col("at") - before, F.lit(0)).alias("begin"), (F.col("at") + length).alias("end"))
     )
 
-    counts = firsts.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    counts = firsts.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).checkpoint()
 
     def places(keys: DataFrame) -> DataFrame:
         """Texts with the anchors whose surroundings differ from those of the same anchor elsewhere."""
@@ -175,13 +177,6 @@ def remove_repeated_bytes(
                 print_ = Hashes(whole)(begins, begins + length).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(begins), doc.as_py())), pa.array(begins.astype(np.int32)), pa.array(print_)], ["doc", "begin", "print"])
 
-    # An anchor with very many different surroundings doesn't fit into one task: its strings are compared by hash.
-    strings = places(counts.where(F.col("n") > crowd)).mapInArrow(windows, "doc long, begin int, print long")
-    origins = strings.groupBy("print").agg(F.min(F.struct("doc", "begin")).alias("home"))
-    crowded = (
-        strings.join(origins, "print").where(F.struct("doc", "begin") != F.col("home")).select("doc", "begin", (F.col("begin") + length).alias("end"))
-    )
-
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, whole, edges in zip(batch.column(0), batch.column(1), batch.column(2), strict=True):
@@ -216,7 +211,16 @@ def remove_repeated_bytes(
 
     contexts = places(counts.where(F.col("n") <= crowd)).mapInArrow(surround, "key int, doc long, begin int, bytes binary")
     partly = contexts.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "doc long, begin int, end int")
-    spans = repeated.union(partly).union(crowded).groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    spans = repeated.union(partly)
+    if not counts.where(F.col("n") > crowd).isEmpty():
+        # An anchor with very many different surroundings doesn't fit into one task: its strings are compared by hash.
+        strings = places(counts.where(F.col("n") > crowd)).mapInArrow(windows, "doc long, begin int, print long")
+        origins = strings.groupBy("print").agg(F.min(F.struct("doc", "begin")).alias("home"))
+        crowded = (
+            strings.join(origins, "print").where(F.struct("doc", "begin") != F.col("home")).select("doc", "begin", (F.col("begin") + length).alias("end"))
+        )
+        spans = spans.union(crowded)
+    spans = spans.groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())]))
