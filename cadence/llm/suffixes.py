@@ -16,7 +16,7 @@ def _words(text: np.ndarray, at: np.ndarray) -> np.ndarray:
 def _sort_directly(text: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
     """Positions in order of their next ``depth`` bytes, refined eight bytes at a time where still equal."""
     keys = _words(text, at)
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     at, keys = at[order], keys[order]
     last = len(text) - 8
     same = np.concatenate([[False], keys[1:] == keys[:-1]])
@@ -26,7 +26,12 @@ def _sort_directly(text: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
             break
         group = np.cumsum(~same)[tied]
         keys = _words(text, np.minimum(at[tied] + offset, last))
-        order = np.lexsort((keys, group))
+        # Two plain sorts of single numbers take a fraction of one sort by two keys.
+        rank = np.empty(len(tied), np.int64)
+        order = np.argsort(keys)
+        ordered = keys[order]
+        rank[order] = np.cumsum(np.concatenate([[False], ordered[1:] != ordered[:-1]]))
+        order = np.argsort(group * len(tied) + rank)
         at[tied], keys = at[tied][order], keys[order]
         same[tied] = np.concatenate([[False], (keys[1:] == keys[:-1]) & (group[1:] == group[:-1])])
     return at
