@@ -68,8 +68,9 @@ def similar_pairs(pairs: DataFrame, items: DataFrame, similarity: float) -> Data
 def similar_in_blocks(asking: DataFrame, members: DataFrame, items: DataFrame, similarity: float, block: int = 512) -> DataFrame:
     """Links (a, b) from each item in ``asking`` to ``members`` of its bucket in other components.
 
-    Both have (bucket, id, component).  They meet as blocks, and an item keeps one
-    link per component and block, so neither rows nor tasks grow with the pairs.
+    Both have (bucket, id, component).  They meet as blocks, and two blocks return
+    only links that connect components not yet connected between them, so neither
+    rows nor tasks grow with the pairs.
     """
 
     def blocks(df: DataFrame, name: str) -> DataFrame:
@@ -85,12 +86,22 @@ def similar_in_blocks(asking: DataFrame, members: DataFrame, items: DataFrame, s
                 theirs = _numbers(ys.field("elements"))
                 sizes = np.array([len(y) for y in theirs])
                 everything, starts = np.concatenate(theirs), np.cumsum(sizes) - sizes
-                links = []
+                links, root = [], {}
+
+                def top(group: int) -> int:
+                    while group in root:
+                        group = root[group]
+                    return group
+
                 for own, group, x in zip(xs.field("id").to_pylist(), xs.field("component").to_pylist(), _numbers(xs.field("elements")), strict=True):
                     at = np.minimum(np.searchsorted(x, everything), len(x) - 1)
                     common = np.add.reduceat(x[at] == everything, starts, dtype=np.int64)
                     hits = np.flatnonzero(_reaches(common, len(x), sizes, similarity) & (groups != group))
-                    links += [(own, int(ids[hits[i]])) for i in np.unique(groups[hits], return_index=True)[1]]
+                    for other, first in zip(*(part.tolist() for part in np.unique(groups[hits], return_index=True)), strict=True):
+                        mine, theirs_ = top(group), top(other)
+                        if mine != theirs_:
+                            root[max(mine, theirs_)] = min(mine, theirs_)
+                            links.append((own, int(ids[hits[first]])))
                 a, b = zip(*links, strict=True) if links else ((), ())
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
