@@ -11,13 +11,15 @@ import re
 from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.llm.words import mix
+
 SPACE = "▁"
 _LITERAL = "▁\0"  # a space mark that stands in the text itself; no piece holds it
 _WORD = re.compile(r" *[^ ]+| +")
@@ -25,13 +27,13 @@ _MEMO = 400_000
 
 
 class Vocabulary:
-    """Pieces, scores and byte pieces of a SentencePiece BPE model file."""
+    """A SentencePiece BPE model file: its pieces, ranked from 1 by score, their ids, and the bytes that an id stands for."""
 
     def __init__(self, path: str):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.ids, self.scores, self.bytes = {}, {}, [b""] * model.get_piece_size()
+        self.ids, self.bytes = {}, [b""] * model.get_piece_size()
         self.byte_ids = [0] * 256
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
@@ -39,8 +41,10 @@ class Vocabulary:
                 self.byte_ids[int(piece[3:-1], 16)] = i
                 self.bytes[i] = bytes([int(piece[3:-1], 16)])
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-                self.ids[piece], self.scores[piece] = i, model.get_score(i)
+                self.ids[piece] = i
                 self.bytes[i] = piece.replace(SPACE, " ").encode()
+        self.pieces = ["", *sorted(self.ids, key=lambda piece: (-model.get_score(self.ids[piece]), self.ids[piece]))]
+        self.ranks = {piece: rank for rank, piece in enumerate(self.pieces) if rank}
 
 
 @cache
@@ -55,34 +59,40 @@ class Encoder:
     vary and their segmentations can still be remembered.
     """
 
-    def __init__(self, vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 0, variants: int = 4):
-        self.vocabulary, self.seed = vocabulary, seed
-        self.below = int(dropout * 2**32)
-        self.variants = variants if self.below else 1
+    def __init__(self, vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 0, variants: int = 2):
+        self.vocabulary = vocabulary
+        self.variants = variants if dropout else 1
+        # Whether a variant skips the merge into the piece of rank r at place p of a word, modulo 16, stands at 16 r + p.
+        places = np.arange(len(vocabulary.pieces) * 16, dtype=np.uint64)
+        keys = (mix(places + mix(np.array([seed * variants + v + 1], np.uint64))) for v in range(self.variants))
+        self.skipped = [bytes(key < np.uint64(min(dropout, 1.0) * (2**64 - 2**11))) if dropout else b"" for key in keys]
         self.memo: list[dict[str, bytes]] = [{} for _ in range(self.variants)]
 
     def segment(self, word: str, variant: int = 0) -> list[int]:
         """Piece ids of one word with its leading spaces."""
-        scores, below, key = self.vocabulary.scores, self.below, self.seed * self.variants + variant
+        ranks, pieces, skipped = self.vocabulary.ranks, self.vocabulary.pieces, self.skipped[variant]
         symbols: list[str | None] = [SPACE if c == " " else _LITERAL if c == SPACE else c for c in word]
         n = len(symbols)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        agenda = [(-scores[pair], i, i + 1, pair) for i in range(n - 1) if (pair := symbols[i] + symbols[i + 1]) in scores]
+        # A candidate merge is one number, made of the rank of its piece and the places of its two parts.
+        agenda = [rank << 48 | i << 24 | i + 1 for i, rank in enumerate(map(ranks.get, map(add, symbols, symbols[1:]))) if rank]
         heapify(agenda)
         while agenda:
-            _, left, right, piece = heappop(agenda)
-            if symbols[left] is None or symbols[right] is None or symbols[left] + symbols[right] != piece or after[left] != right:
+            merge = heappop(agenda)
+            left, right, rank = merge >> 24 & 0xFFFFFF, merge & 0xFFFFFF, merge >> 48
+            first, second, piece = symbols[left], symbols[right], pieces[rank]
+            if first is None or second is None or after[left] != right or first + second != piece:
                 continue
-            if below and xxhash.xxh32_intdigest(f"{left} {piece}", key) < below:
+            if skipped and skipped[rank << 4 | left & 15]:
                 continue
             symbols[left], symbols[right] = piece, None
             follows = after[left] = after[right]
             if follows < n:
                 before[follows] = left
-                if (pair := piece + symbols[follows]) in scores:
-                    heappush(agenda, (-scores[pair], left, follows, pair))
-            if (precedes := before[left]) >= 0 and (pair := symbols[precedes] + piece) in scores:
-                heappush(agenda, (-scores[pair], precedes, left, pair))
+                if rank := ranks.get(piece + symbols[follows]):
+                    heappush(agenda, rank << 48 | left << 24 | follows)
+            if (precedes := before[left]) >= 0 and (rank := ranks.get(symbols[precedes] + piece)):
+                heappush(agenda, rank << 48 | precedes << 24 | left)
         ids, known, byte_ids = [], self.vocabulary.ids, self.vocabulary.byte_ids
         for symbol in symbols:
             if symbol in known:

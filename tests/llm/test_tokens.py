@@ -58,6 +58,6 @@ def test_dropout_varies_and_decodes(dropout):
 
 
 def test_encode_documents_handles_nulls(documents):
-    found = encode_documents(documents([None, "", "a b"]), PIECES).orderBy("doc_id").collect()
+    found = encode_documents(documents([None, "", "a b"]), PIECES, dropout=0).orderBy("doc_id").collect()
     assert [r.n_ids for r in found] == [None, 0, 2]
     assert [r.lossless for r in found] == [None, True, True]
