@@ -23,7 +23,7 @@ from cadence.llm.words import mix
 SPACE = "▁"
 _LITERAL = "▁\0"  # a space mark that stands in the text itself; no piece holds it
 _WORD = re.compile(r" *[^ ]+| +")
-_MEMO = 400_000
+_MEMO = 600_000
 
 
 class Vocabulary:
