@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from cadence.plans.warehouse import Warehouse
 from cadence.specs import SONGPLAYS, TIME, Column, TableSpec
 
 # Events that arrived before this moment form the songplays already loaded.
-INCREMENT_CUTOFF = dt.datetime(2026, 4, 10)
+INCREMENT_CUTOFF = "2026-04-10 00:00:00"
 
 USERS_CURRENT = TableSpec(
     "users_current",
@@ -79,8 +78,8 @@ def merge_songplays_increment(spark: SparkSession, root: str, warehouse: Warehou
     wh = warehouse or Warehouse.for_source(spark, root)
     events = listen_events(spark, root)
     songs = staged_songs(spark, root)
-    earlier = model.stage_listen_events(events.where(F.col("arrived_at") < F.lit(INCREMENT_CUTOFF)))
-    later = model.stage_listen_events(events.where(F.col("arrived_at") >= F.lit(INCREMENT_CUTOFF)))
+    earlier = model.stage_listen_events(events.where(F.col("arrived_at") < F.lit(INCREMENT_CUTOFF).cast("timestamp_ntz")))
+    later = model.stage_listen_events(events.where(F.col("arrived_at") >= F.lit(INCREMENT_CUTOFF).cast("timestamp_ntz")))
     songplays = wh.write(model.build_songplays(earlier, songs, buckets=wh.buckets), SONGPLAYS)
     wh.write(model.build_time(songplays), TIME)
     return merge_songplays(wh, model.songplay_facts(later, songs))

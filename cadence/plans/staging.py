@@ -49,24 +49,38 @@ def _load(
     parsed = parse_json_lines(lines, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = rejected_lines(parsed)
-        if on_reject == "fail" and rejects.limit(1).count() > 0:
+        quarantine = wh.write_plain(rejects, reject_table, mode=mode)
+        if on_reject == "fail" and not (rejects if mode == "append" else quarantine).isEmpty():
             raise RejectedLinesError(f"{spec.name}: lines were rejected; see {reject_table}")
-        wh.write_plain(rejects, reject_table, mode=mode)
         wh.write(accepted_rows(parsed, spec), spec, mode=mode)
     finally:
         parsed.unpersist()
     return wh.table(spec.name), wh.table(reject_table)
 
 
+def _load_record(lines: DataFrame) -> DataFrame:
+    """Load-history rows for a run that loads ``lines``: per file, its last line number."""
+    run_id = f"run-{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:6]}"
+    files = lines.groupBy(F.col("source_file").alias("object_key")).agg(F.max("line_no").cast("bigint").alias("rows_loaded"))
+    return files.select("object_key", F.localtimestamp().alias("loaded_at"), "rows_loaded", F.lit(run_id).alias("run_id"))
+
+
 def load_staging_events(
     spark: SparkSession, root: str, warehouse: Warehouse | None = None, on_reject: str = "report"
 ) -> DataFrame:
     """Load ``log_lines`` into ``staging_events``; rejected lines go to quarantine.
 
-    ``on_reject="fail"`` raises before writing when any line is rejected.
+    ``on_reject="fail"`` raises when any line is rejected, after writing the
+    quarantine and before writing the table.  All files count as loaded, so
+    ``incremental_load_new_files`` takes up only what lands later.
     """
     wh = warehouse or Warehouse.for_source(spark, root)
-    staged, _ = _load(wh, read_table(spark, root, LOG_LINES), STAGING_EVENTS, REJECTED_EVENT_LINES, on_reject)
+    lines = read_table(spark, root, LOG_LINES)
+    record = _load_record(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    record.count()  # before the load: a line that lands meanwhile stays pending
+    staged, _ = _load(wh, lines, STAGING_EVENTS, REJECTED_EVENT_LINES, on_reject)
+    wh.write_plain(record, WAREHOUSE_LOAD_HISTORY)
+    record.unpersist()
     return staged
 
 
@@ -137,6 +151,7 @@ def create_star_tables(spark: SparkSession, root: str, warehouse: Warehouse | No
     """Drop and recreate the seven tables, empty and typed; report (table_name, row_count)."""
     wh = warehouse or Warehouse.for_source(spark, root)
     wh.reset(CREATE_ORDER)
+    wh.forget(WAREHOUSE_LOAD_HISTORY)  # the emptied staging table holds no file any more
     return audit.union_all(
         [
             wh.table(s.name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(s.name).alias("table_name"), "row_count")
@@ -194,27 +209,16 @@ def incremental_load_new_files(
     own = wh.table(WAREHOUSE_LOAD_HISTORY) if wh.exists(WAREHOUSE_LOAD_HISTORY) else None
     history = given if own is None else given.unionByName(own)
     todo = pending_event_lines(spark, root, history)
+    record = _load_record(todo).persist(StorageLevel.MEMORY_AND_DISK)
+    record.count()  # before the load: a line that lands meanwhile stays pending
     parsed = parse_json_lines(todo, STAGING_EVENTS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         wh.write_plain(rejected_lines(parsed), REJECTED_EVENT_LINES, mode="append")
         if not wh.exists(STAGING_EVENTS.name):
             wh.create([STAGING_EVENTS])
         wh.write(accepted_rows(parsed, STAGING_EVENTS), STAGING_EVENTS, mode="append")
-        run_id = f"run-{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:6]}"
-        all_lines = read_table(spark, root, LOG_LINES)
-        loaded_files = todo.select("source_file").distinct()
-        record = (
-            all_lines.join(loaded_files, "source_file", "left_semi")
-            .groupBy(F.col("source_file").alias("object_key"))
-            .agg(F.max("line_no").cast("bigint").alias("rows_loaded"))
-            .select(
-                "object_key",
-                F.localtimestamp().alias("loaded_at"),
-                "rows_loaded",
-                F.lit(run_id).alias("run_id"),
-            )
-        )
         wh.write_plain(record, WAREHOUSE_LOAD_HISTORY, mode="append")
+        record.unpersist()
     finally:
         parsed.unpersist()
     return result

@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Iterable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.session import warehouse_dir
@@ -78,6 +78,21 @@ class Warehouse:
         for spec in specs:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(spec.name)}")
 
+    def forget(self, table: str) -> None:
+        """Drop a table's catalog entry; its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+
+    def _replace(self, writer: DataFrameWriter, table: str) -> None:
+        """Write a new snapshot under a name of its own, then let ``table`` mean it.
+
+        A failed write leaves the earlier table as it was.
+        """
+        fresh = f"{table}__next"
+        self.forget(fresh)
+        writer.option("path", self.snapshot_path(table)).saveAsTable(self.name(fresh))
+        self.forget(table)
+        self.spark.sql(f"ALTER TABLE {self.name(fresh)} RENAME TO {self.name(table)}")
+
     def _layout(self, spec: TableSpec) -> str:
         if not spec.distribution_key:
             return ""
@@ -114,7 +129,7 @@ class Warehouse:
         """
         out = self.conform(df, spec)
         writer_df = out.hint("rebalance", spec.distribution_key) if spec.distribution_key else out
-        writer = writer_df.write.format("parquet").mode(mode).option("path", self.snapshot_path(spec.name))
+        writer = writer_df.write.format("parquet")
         if spec.distribution_key:
             writer = writer.bucketBy(self.buckets, spec.distribution_key)
             if spec.sort_keys:
@@ -122,7 +137,7 @@ class Warehouse:
         if mode == "append" and self.exists(spec.name):
             writer_df.write.insertInto(self.name(spec.name))
         else:
-            writer.saveAsTable(self.name(spec.name))
+            self._replace(writer, spec.name)
         return self.table(spec.name)
 
     def write_plain(self, df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
@@ -130,7 +145,5 @@ class Warehouse:
         if mode == "append" and self.exists(name):
             df.write.insertInto(self.name(name))
         else:
-            df.write.format("parquet").mode(mode).option("path", self.snapshot_path(name)).saveAsTable(
-                self.name(name)
-            )
+            self._replace(df.write.format("parquet"), name)
         return self.table(name)

@@ -37,6 +37,9 @@ _STRICT_JSON = {
     "allowUnquotedFieldNames": "false",
     "allowComments": "false",
 }
+#: A decimal number, as JSON writes it or as text around it may: no type suffix, no hexadecimal.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 _INTEGRAL = {"int": "int", "bigint": "bigint", "timestamp_ntz": "bigint"}
 
 
@@ -53,17 +56,26 @@ def _convert(raw: Column, dtype: str) -> Column:
     if dtype in _INTEGRAL:
         target = _INTEGRAL[dtype]
         fast = raw.try_cast(target)
-        dec = raw.try_cast("decimal(38,18)")
+        dec = F.when(raw.rlike(NUMBER), raw.try_cast("decimal(38,18)"))
         slow = F.when(dec.isNotNull() & ((dec % 1) == 0), dec.try_cast(target))
         typed = F.when(empty, F.lit(None).cast(target)).when(fast.isNotNull(), fast).otherwise(slow)
         return epoch_millis_to_timestamp(typed) if dtype == "timestamp_ntz" else typed
     if dtype == "double":
-        num = raw.try_cast("double")
+        num = F.when(raw.rlike(NUMBER), raw.try_cast("double"))
         finite = ~F.isnan(num) & (F.abs(num) < F.lit(float("inf")))
         return F.when(~empty & finite, num)
     raise ValueError(f"no JSON conversion for {dtype}")
 
 
+def _is_one_value(text: Column) -> Column:
+    """True if the text is a single JSON value with nothing behind it.
+
+    Read as an array's content, ``{} ] [ {}`` would pass, since what follows the
+    array's end is ignored; as the value of an object's only key it does not.
+    """
+    return F.from_json(F.concat(F.lit('{"r":'), text, F.lit("}")), "r string", _STRICT_JSON)["r"].isNotNull()
+
+
 def parse_json_lines(
     lines: DataFrame,
     spec: TableSpec,
@@ -94,6 +106,7 @@ def parse_json_lines(
         & (F.size("_arr") == 1)
         & F.col("_trimmed").startswith("{")
         & F.col("_trimmed").endswith("}")
+        & _is_one_value(F.col("_trimmed"))
     )
     raw_names = [f"_raw{i}" for i in range(len(spec.columns))]
     raws = parsed.select(
@@ -145,6 +158,7 @@ def single_objects(lines: DataFrame, line_col: str = "line", keep: tuple[str, ..
         & (F.size("_arr") == 1)
         & F.col("obj").startswith("{")
         & F.col("obj").endswith("}")
+        & _is_one_value(F.col("obj"))
     ).drop("_arr")
 
 

@@ -117,3 +117,33 @@ def test_incremental_load_skips_done_lines_and_reruns_empty(spark):
     assert appended == first.count()
     staging.incremental_load_new_files(spark, root, wh)
     assert wh.table("staging_events").count() == appended
+
+
+def test_numbers_are_decimal_and_nothing_follows_the_object(spark):
+    # Lines made up for the test.
+    lines = ['{"length":"12.5"}', '{"length":"12.5d"}', '{"length":"1f"}', '{"length":"0x1p3"}', '{"userId":"7f"}', '{"userId":1}] [{"userId":2}', '{"userId":1} {"userId":2}']
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "source_file string, line_no int, line string")
+    found = [r.reason for r in parse_json_lines(df, STAGING_EVENTS).orderBy("line_no").collect()]
+    assert found == [None, "bad_value", "bad_value", "bad_value", "bad_value", "malformed", "malformed"]
+
+
+@pytest.mark.parametrize("before", [staging.create_star_tables, staging.load_staging_events])
+def test_incremental_load_completes_any_earlier_state(spark, sf0001, before):
+    wh = Warehouse(spark, database=f"test_after_{before.__name__}")
+    staging.incremental_load_new_files(spark, sf0001, wh).count()
+    loaded = wh.table(STAGING_EVENTS.name).count()
+    before(spark, sf0001, wh)
+    full = wh.table(STAGING_EVENTS.name).count()
+    staging.incremental_load_new_files(spark, sf0001, wh).count()
+    assert loaded > 0
+    assert wh.table(STAGING_EVENTS.name).count() == (full or loaded)
+
+
+def test_failed_overwrite_leaves_the_table(spark):
+    wh = Warehouse(spark, database="test_failed_overwrite")
+    wh.write_plain(spark.range(3), "numbers")
+    with pytest.raises(Exception, match="made to fail"):
+        wh.write_plain(spark.range(5).selectExpr("id + assert_true(id < 2, 'made to fail') IS NULL AS id"), "numbers")
+    assert wh.table("numbers").count() == 3
+    wh.write_plain(spark.range(5), "numbers")
+    assert wh.table("numbers").count() == 5

@@ -55,4 +55,4 @@ def test_surrogate_key_has_no_global_sort(spark):
     from cadence.functions.keys import surrogate_key
 
     plan = _plan(surrogate_key(df.distinct(), "k"))
-    assert "RangePartitioning" not in plan
+    assert "rangepartitioning" not in plan
