@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.operators import model
+from cadence.operators import analytics, model
 from cadence.plans.inputs import listen_events, song_records, staged_events, staged_songs
 from cadence.plans.warehouse import Warehouse
 from cadence.specs import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
@@ -95,3 +95,25 @@ def build_time(spark: SparkSession, root: str, warehouse: Warehouse | None = Non
 def songplay_candidates(spark: SparkSession, root: str) -> DataFrame:
     """The exploratory fact used for profiling plays (unmatched plays and repeats kept)."""
     return model.songplay_candidates(listen_events(spark, root), song_records(spark, root))
+
+
+def weekly_song_chart(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The weekly song chart, answered from the stored songplays and songs."""
+    return analytics.weekly_song_chart(build_songplays(spark, root, warehouse), build_songs(spark, root, warehouse))
+
+
+# Songs ranked per week by plays; earlier rank and weeks so far come from the same song's other weeks.
+WEEKLY_SONG_CHART_SQL = (
+    SONGPLAY_FACTS_SQL
+    + """, counts AS (
+  SELECT CAST(date_trunc('week', start_time) AS DATE) AS week_start, song_id, COUNT(*) AS play_count FROM facts GROUP BY ALL
+), ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY week_start ORDER BY play_count DESC, song_id) AS chart_rank FROM counts
+)
+SELECT r.week_start, r.chart_rank, r.song_id,
+       COALESCE((SELECT MIN(title) FROM song_records s WHERE s.song_id = r.song_id), '') AS title, r.play_count,
+       (SELECT chart_rank FROM ranked p WHERE p.song_id = r.song_id AND p.week_start + 7 = r.week_start) AS previous_rank,
+       (SELECT COUNT(*) FROM ranked p WHERE p.song_id = r.song_id AND p.week_start <= r.week_start) AS weeks_on_chart
+FROM ranked r
+"""
+)
