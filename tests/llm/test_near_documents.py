@@ -45,7 +45,7 @@ def test_classes_match_brute_force(documents):
         base, base.upper() + "!", None, None, "", "", "?!", "?!", "one two", "One, two", "la " * 200, "la " * 170, "la " * 90,
         *[changed(base, 40 + 7 * (i % 8), i) for i in range(40)],
         *[prose(60, 100 + i) for i in range(10)],
-    ]
+    ]
     found = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(texts)).collect()}
     assert found == brute_force(texts)
 

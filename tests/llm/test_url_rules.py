@@ -7,7 +7,7 @@ URLS = [
     None, "", "a.com/en/", "http://a.com", "http://A.com/en/x", "https://b.a.com/en/x/y?q=/z", "https://www.a.com/en/x/1", "x://www.a.com/en/",
     "http://ba.com/en/#://net/", "http://net", "http://q.net/fr/", "http://q.net?/fr/", "http://org/en/", "http://.com/", "http://a.com/en/", "http://a.com/en/",
     "://é.Net/É",
-]
+]
 
 
 def brute_force(url):
