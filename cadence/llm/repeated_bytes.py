@@ -43,6 +43,10 @@ class Hashes:
     def __call__(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[begin]) * self.back[begin] + (end - begin).astype(np.uint64))
 
+    def everywhere(self, size: int) -> np.ndarray:
+        """The hash of every range of ``size`` bytes."""
+        return mix((self.sums[size:] - self.sums[:-size]) * self.back[: len(self.sums) - size] + np.uint64(size))
+
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """``pick`` over every ``width`` consecutive values."""
@@ -53,8 +57,8 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(out[: len(out) - (width - held)], out[width - held :]) if held < width else out
 
 
-def batches_of(texts: list[bytes], size: int = 1_000_000) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first, last, bytes, bounds) of consecutive texts of about ``size`` bytes together."""
+def batches_of(texts: list[bytes], size: int = 100_000) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first, last, bytes, bounds) of consecutive texts of about ``size`` bytes together, so that sums over them fit into the cache."""
     start, held = 0, 0
     for i in range(len(texts) + 1):
         if i == len(texts) or (i > start and held + len(texts[i]) > size):
@@ -77,8 +81,7 @@ def anchors(text: np.ndarray, bounds: np.ndarray, length: int, size: int) -> tup
     if len(text) < length:
         return none
     hashes = Hashes(text)
-    starts = np.arange(len(text) - size + 1)
-    values = hashes(starts, starts + size)
+    values = hashes.everywhere(size)
     smallest = _sliding(values, window, np.minimum)
     padded = np.concatenate([np.zeros(window - 1, np.uint64), smallest, np.zeros(window - 1, np.uint64)])
     at = np.flatnonzero(values == _sliding(padded, window, np.maximum))
@@ -186,7 +189,7 @@ def remove_repeated_bytes(
                 columns = [edges.values.field("key"), pa.array([doc.as_py()] * len(at), pa.int64()), pa.array(begins.astype(np.int32)), pa.array(parts, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "doc", "begin", "bytes"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch], together: int = 2000) -> Iterator[pa.RecordBatch]:
         def judged(rows: pa.Table) -> pa.RecordBatch:
             columns = (rows.column(name) for name in ("bytes", "doc", "begin"))
             parts, docs_, begins = next(columns).to_pylist(), next(columns).to_numpy(), next(columns).to_numpy()
@@ -194,19 +197,16 @@ def remove_repeated_bytes(
             return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32))], ["doc", "begin", "end"])
 
         held: list[pa.RecordBatch] = []
-        rows = 0
         for batch in batches:
-            held.append(batch)
-            rows += batch.num_rows
-            if rows >= 20_000:  # rows arrive by key: all but the last key are complete
-                table = pa.Table.from_batches(held)
-                keys = table.column("key").to_numpy()
-                whole = int(np.searchsorted(keys, keys[-1]))
-                if whole:
-                    yield judged(table.slice(0, whole))
-                held = table.slice(whole).to_batches()
-                rows = len(table) - whole
-        if rows:
+            table = pa.Table.from_batches([*held, batch])
+            keys = table.column("key").to_numpy()
+            ends = np.flatnonzero(keys[1:] != keys[:-1]) + 1  # rows arrive by key: all but the last key are complete
+            start = 0
+            while (nth := np.searchsorted(ends, start + together)) < len(ends):
+                yield judged(table.slice(start, ends[nth] - start))
+                start = int(ends[nth])
+            held = table.slice(start).to_batches()
+        if held:
             yield judged(pa.Table.from_batches(held))
 
     contexts = places(counts.where(F.col("n") <= crowd)).mapInArrow(surround, "key int, doc long, begin int, bytes binary")
