@@ -37,22 +37,30 @@ from cadence.specs import (
 REJECTED_EVENT_LINES = "rejected_event_lines"
 REJECTED_SONG_LINES = "rejected_song_lines"
 WAREHOUSE_LOAD_HISTORY = "load_history"
+#: The history rows of a load that has begun, with the staging table's row count before and after it.
+OPEN_LOAD = "open_load"
+#: The history rows of a full load that has begun, with the folder of the staging table that it replaces.
+OPEN_FULL_LOAD = "open_full_load"
 
 
 class RejectedLinesError(RuntimeError):
     """Raised by a load run with ``on_reject="fail"`` when any line was rejected."""
 
 
+class InterruptedLoadError(RuntimeError):
+    """Raised when a stopped append left only some of its files; a full event load replaces the table."""
+
+
 def _load(
-    wh: Warehouse, lines: DataFrame, spec: TableSpec, reject_table: str, on_reject: str, mode: str = "overwrite"
+    wh: Warehouse, lines: DataFrame, spec: TableSpec, reject_table: str, on_reject: str
 ) -> tuple[DataFrame, DataFrame]:
     parsed = parse_json_lines(lines, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = rejected_lines(parsed)
-        quarantine = wh.write_plain(rejects, reject_table, mode=mode)
-        if on_reject == "fail" and not (rejects if mode == "append" else quarantine).isEmpty():
+        quarantine = wh.write_plain(rejects, reject_table)
+        if on_reject == "fail" and not quarantine.isEmpty():
             raise RejectedLinesError(f"{spec.name}: lines were rejected; see {reject_table}")
-        wh.write(accepted_rows(parsed, spec), spec, mode=mode)
+        wh.write(accepted_rows(parsed, spec), spec)
     finally:
         parsed.unpersist()
     return wh.table(spec.name), wh.table(reject_table)
@@ -78,8 +86,12 @@ def load_staging_events(
     lines = read_table(spark, root, LOG_LINES)
     record = _load_record(lines).persist(StorageLevel.MEMORY_AND_DISK)
     record.count()  # before the load: a line that lands meanwhile stays pending
+    replaced = wh.location(STAGING_EVENTS.name) if wh.exists(STAGING_EVENTS.name) else ""
+    wh.write_plain(record.withColumn("replaced", F.lit(replaced)), OPEN_FULL_LOAD)
     staged, _ = _load(wh, lines, STAGING_EVENTS, REJECTED_EVENT_LINES, on_reject)
     wh.write_plain(record, WAREHOUSE_LOAD_HISTORY)
+    wh.forget(OPEN_LOAD)
+    wh.forget(OPEN_FULL_LOAD)
     record.unpersist()
     return staged
 
@@ -151,7 +163,8 @@ def create_star_tables(spark: SparkSession, root: str, warehouse: Warehouse | No
     """Drop and recreate the seven tables, empty and typed; report (table_name, row_count)."""
     wh = warehouse or Warehouse.for_source(spark, root)
     wh.reset(CREATE_ORDER)
-    wh.forget(WAREHOUSE_LOAD_HISTORY)  # the emptied staging table holds no file any more
+    for table in (OPEN_FULL_LOAD, OPEN_LOAD, WAREHOUSE_LOAD_HISTORY):  # the emptied staging table holds no file any more
+        wh.forget(table)
     return audit.union_all(
         [
             wh.table(s.name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(s.name).alias("table_name"), "row_count")
@@ -190,6 +203,32 @@ def pending_event_lines(spark: SparkSession, root: str, history: DataFrame | Non
     )
 
 
+def _settle_open_load(wh: Warehouse) -> None:
+    """Record a stopped load whose rows are in the staging table; forget one whose rows are not."""
+    if wh.exists(OPEN_FULL_LOAD):
+        begun = wh.table(OPEN_FULL_LOAD)
+        load = begun.first()
+        if load and wh.exists(STAGING_EVENTS.name) and wh.location(STAGING_EVENTS.name) != load.replaced:
+            wh.write_plain(begun.drop("replaced"), WAREHOUSE_LOAD_HISTORY)
+            wh.forget(OPEN_LOAD)
+        wh.forget(OPEN_FULL_LOAD)
+    if not wh.exists(OPEN_LOAD):
+        return
+    begun = wh.table(OPEN_LOAD)
+    load = begun.first()
+    if load and load.rows_before < load.rows_after:
+        rows = wh.table(STAGING_EVENTS.name).count()
+        if rows == load.rows_after:
+            known = wh.exists(WAREHOUSE_LOAD_HISTORY) and not wh.table(WAREHOUSE_LOAD_HISTORY).where(F.col("run_id") == load.run_id).isEmpty()
+            if not known:
+                wh.write_plain(begun.drop("rows_before", "rows_after"), WAREHOUSE_LOAD_HISTORY, mode="append")
+        elif rows != load.rows_before:
+            raise InterruptedLoadError(
+                f"{STAGING_EVENTS.name} holds {rows} rows, neither the {load.rows_before} before {load.run_id} nor the {load.rows_after} after it"
+            )
+    wh.forget(OPEN_LOAD)
+
+
 def incremental_load_new_files(
     spark: SparkSession, root: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -199,9 +238,12 @@ def incremental_load_new_files(
     columns) relative to the given load history.  Appends to ``staging_events``
     only lines that neither that history nor this warehouse's own history has
     recorded, then records one history row per file (its line count), so a
-    second run right after appends nothing.
+    second run right after appends nothing.  Before it appends, a load notes the
+    row counts that tell the next one whether its rows arrived, so a stop
+    between any two writes neither loses nor repeats a line.
     """
     wh = warehouse or Warehouse.for_source(spark, root)
+    _settle_open_load(wh)
     given = read_table(spark, root, LOAD_HISTORY)
     pending = parse_json_lines(pending_event_lines(spark, root, given), STAGING_EVENTS)
     result = accepted_rows(pending, STAGING_EVENTS, keep=("source_file", "line_no"))
@@ -213,11 +255,20 @@ def incremental_load_new_files(
     record.count()  # before the load: a line that lands meanwhile stays pending
     parsed = parse_json_lines(todo, STAGING_EVENTS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        wh.write_plain(rejected_lines(parsed), REJECTED_EVENT_LINES, mode="append")
         if not wh.exists(STAGING_EVENTS.name):
             wh.create([STAGING_EVENTS])
-        wh.write(accepted_rows(parsed, STAGING_EVENTS), STAGING_EVENTS, mode="append")
+        accepted = accepted_rows(parsed, STAGING_EVENTS)
+        before = wh.table(STAGING_EVENTS.name).count()
+        counts = F.lit(before).alias("rows_before"), F.lit(before + accepted.count()).alias("rows_after")
+        wh.write_plain(record.select("*", *counts), OPEN_LOAD)
+        rejects = rejected_lines(parsed)
+        if wh.exists(REJECTED_EVENT_LINES):
+            known = wh.table(REJECTED_EVENT_LINES).select("source_file", "line_no")
+            rejects = rejects.join(known, ["source_file", "line_no"], "left_anti").select(*rejects.columns)
+        wh.write_plain(rejects, REJECTED_EVENT_LINES, mode="append")
+        wh.write(accepted, STAGING_EVENTS, mode="append")
         wh.write_plain(record, WAREHOUSE_LOAD_HISTORY, mode="append")
+        wh.forget(OPEN_LOAD)
         record.unpersist()
     finally:
         parsed.unpersist()

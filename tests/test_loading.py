@@ -147,3 +147,41 @@ def test_failed_overwrite_leaves_the_table(spark):
     assert wh.table("numbers").count() == 3
     wh.write_plain(spark.range(5), "numbers")
     assert wh.table("numbers").count() == 5
+
+
+def stop_after(monkeypatch, table):
+    """Let the process end right after it has written ``table``."""
+
+    def stopping(write):
+        def stop(self, df, target, mode="overwrite"):
+            write(self, df, target, mode)
+            if getattr(target, "name", target) == table:
+                raise KeyboardInterrupt
+            return self.table(getattr(target, "name", target))
+
+        return stop
+
+    for name in ("write", "write_plain"):
+        monkeypatch.setattr(Warehouse, name, stopping(getattr(Warehouse, name)))
+
+
+@pytest.mark.parametrize("table", [STAGING_EVENTS.name, staging.WAREHOUSE_LOAD_HISTORY, staging.REJECTED_EVENT_LINES, staging.OPEN_LOAD])
+def test_a_stop_between_writes_loads_every_line_once(spark, sf0001, monkeypatch, table):
+    wh = Warehouse(spark, database=f"test_stopped_after_{table}")
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        stop_after(patched, table)
+        staging.incremental_load_new_files(spark, sf0001, wh)
+    accepted = staging.incremental_load_new_files(spark, sf0001, wh)
+    assert wh.table(STAGING_EVENTS.name).count() == accepted.count() > 0
+    rejected = wh.table(staging.REJECTED_EVENT_LINES)
+    assert rejected.count() == rejected.select("source_file", "line_no").distinct().count()
+
+
+def test_a_stopped_full_load_is_not_loaded_again(spark, sf0001, monkeypatch):
+    wh = Warehouse(spark, database="test_stopped_full_load")
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        stop_after(patched, STAGING_EVENTS.name)
+        staging.load_staging_events(spark, sf0001, wh)
+    loaded = wh.table(STAGING_EVENTS.name).count()
+    staging.incremental_load_new_files(spark, sf0001, wh)
+    assert wh.table(STAGING_EVENTS.name).count() == loaded > 0
