@@ -304,3 +304,33 @@ WITH ev AS (
 SELECT user_id, epoch_ms(MIN(ts)) AS session_start, epoch_ms(MAX(ts) + 1800000) AS session_end, COUNT(*) AS plays
 FROM n GROUP BY user_id, k
 """
+
+
+def session_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """How long listening sessions last and how many plays they hold, as quantiles per level."""
+    return engagement.session_length_distribution(listen_events(spark, root))
+
+
+# Sessions split after more than thirty minutes without a play; quantiles are values that occur.
+SESSION_LENGTH_DISTRIBUTION_SQL = """
+WITH p AS (
+  SELECT DISTINCT artist, auth, firstName, gender, itemInSession, lastName, length, level, location,
+         method, page, registration, sessionId, song, status, ts, userAgent, userId
+  FROM listen_events WHERE page = 'NextSong' AND userId <> ''
+), g AS (
+  SELECT userId, ts, level,
+         CASE WHEN ts - lag(ts) OVER (PARTITION BY userId ORDER BY ts) <= 1800000 THEN 0 ELSE 1 END AS s
+  FROM p
+), n AS (
+  SELECT *, SUM(s) OVER (PARTITION BY userId ORDER BY ts, s DESC ROWS UNBOUNDED PRECEDING) AS k FROM g
+), f AS (
+  SELECT *, MIN(ts) OVER (PARTITION BY userId, k) AS t0 FROM n
+), x AS (
+  SELECT MIN(level) FILTER (WHERE ts = t0) AS level, (MAX(ts) - MIN(ts)) / 1000.0 AS len, COUNT(*) AS plays
+  FROM f GROUP BY userId, k
+)
+SELECT level, COUNT(*) AS sessions,
+       quantile_disc(len, 0.5) AS length_p50, quantile_disc(len, 0.9) AS length_p90, quantile_disc(len, 0.99) AS length_p99,
+       quantile_disc(plays, 0.5) AS plays_p50, quantile_disc(plays, 0.9) AS plays_p90, quantile_disc(plays, 0.99) AS plays_p99
+FROM x GROUP BY level
+"""
