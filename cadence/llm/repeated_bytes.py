@@ -101,9 +101,9 @@ def repeats_in(contexts: list[bytes], docs: np.ndarray, begins: np.ndarray, leng
     text = np.frombuffer(b"".join(c + b"\xff" for c in contexts), np.uint8)
     sizes = np.array([len(c) + 1 for c in contexts])
     starts = np.cumsum(sizes) - sizes
-    order = suffix_array(text, length)
-    left = np.repeat(starts + sizes - 1, sizes) - np.arange(len(text))
-    order = order[left[order] >= length]
+    whole = np.repeat(starts + sizes - 1, sizes) - np.arange(len(text)) >= length
+    order = suffix_array(text, length, whole)
+    order = order[whole[order]]
     same = shares_prefix(text, order, length)
     grouped = np.flatnonzero(same | np.append(same[1:], False))
     at, group = order[grouped], np.cumsum(~same)[grouped]

@@ -8,24 +8,30 @@ import numpy as np
 SEPARATOR = 0xFF
 
 
-def _words(text: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position as one number that sorts like them; ``text`` has eight spare bytes."""
-    return np.lib.stride_tricks.sliding_window_view(text, 8)[at].copy().view(">u8").ravel().astype(np.uint64)
+def _words(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from every position as one number that sorts like them; the last seven positions have none."""
+    count = len(text) - 7
+    words = np.zeros(count, np.uint64)
+    for i in range(8):
+        words <<= np.uint64(8)
+        words |= text[i : i + count]
+    return words
 
 
 def _sort_directly(text: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
     """Positions in order of their next ``depth`` bytes, refined eight bytes at a time where still equal."""
-    keys = _words(text, at)
+    words = _words(text)
+    keys = words[at]
     order = np.argsort(keys)
     at, keys = at[order], keys[order]
-    last = len(text) - 8
+    last = len(words) - 1
     same = np.concatenate([[False], keys[1:] == keys[:-1]])
     for offset in range(8, depth, 8):
         tied = np.flatnonzero(same | np.concatenate([same[1:], [False]]))
         if not len(tied):
             break
         group = np.cumsum(~same)[tied]
-        keys = _words(text, np.minimum(at[tied] + offset, last))
+        keys = words[np.minimum(at[tied] + offset, last)]
         # Two plain sorts of single numbers take a fraction of one sort by two keys.
         rank = np.empty(len(tied), np.int64)
         order = np.argsort(keys)
@@ -37,12 +43,14 @@ def _sort_directly(text: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
     return at
 
 
-def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
+def suffix_array(text: np.ndarray, depth: int, wanted: np.ndarray | None = None) -> np.ndarray:
     """Positions of ``text`` (bytes, ending in a separator) in order of their next ``depth`` bytes at least.
 
     Only suffixes smaller than their successor are sorted directly.  Buckets of
     equal first bytes are then scanned in ascending order: what precedes a suffix
     and is larger than it joins the front of its own bucket, in scanning order.
+    With the mask ``wanted``, only those positions and the few that their order
+    depends on are sorted and returned.
     """
     n = len(text)
     changes = np.flatnonzero(text[1:] != text[:-1])
@@ -50,7 +58,10 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     rises = np.append(text[1:][changes] > text[:-1][changes], True)
     smaller = np.repeat(rises, np.diff(np.concatenate([[-1], changes, [n - 1]])))
     padded = np.concatenate([text, np.full(8, SEPARATOR, np.uint8)])
-    direct = _sort_directly(padded, np.flatnonzero(smaller), depth)
+    direct = np.flatnonzero(smaller)
+    if wanted is not None:  # a smaller suffix matters if it is wanted or induces one that is
+        direct = direct[np.diff(np.cumsum(wanted)[direct], prepend=0) > 0]
+    direct = _sort_directly(padded, direct, depth)
     edges = np.searchsorted(text[direct], np.arange(257))
     fronts: list[list[np.ndarray]] = [[] for _ in range(256)]
     whole = []
@@ -77,8 +88,9 @@ def shares_prefix(text: np.ndarray, suffixes: np.ndarray, length: int) -> np.nda
     """For each suffix in order, whether it shares its first ``length`` bytes with the one before it."""
     padded = np.concatenate([text, np.full(length + 8, SEPARATOR, np.uint8)])
     out = np.zeros(len(suffixes), bool)
+    words = _words(padded)
     pairs = np.arange(1, len(suffixes))
     for offset in [*range(0, length - 7, 8), length - 8]:
-        pairs = pairs[_words(padded, suffixes[pairs] + offset) == _words(padded, suffixes[pairs - 1] + offset)]
+        pairs = pairs[words[suffixes[pairs] + offset] == words[suffixes[pairs - 1] + offset]]
     out[pairs] = True
     return out

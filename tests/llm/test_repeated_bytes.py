@@ -11,6 +11,9 @@ def test_suffix_array_is_sorted(size, letters):
     text = np.append(np.random.default_rng(size).integers(97, 97 + letters, size), 255).astype(np.uint8)
     whole = text.tobytes()
     assert suffix_array(text, size + 8).tolist() == sorted(range(len(text)), key=lambda i: whole[i:])
+    wanted = np.arange(len(text)) % 5 == 0
+    found = suffix_array(text, size + 8, wanted)
+    assert found[wanted[found]].tolist() == sorted(np.flatnonzero(wanted).tolist(), key=lambda i: whole[i:])
 
 
 def brute_force(texts, length):
