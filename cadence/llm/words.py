@@ -45,6 +45,13 @@ def _powers(exponent_bits: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
+@cache
+def _inverse_powers(exponent_bits: int) -> np.ndarray:
+    powers = np.full(1 << exponent_bits, pow(int(_BASE), -1, 1 << 64), np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
+
+
 def slices(texts: list[str | None], characters: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Index ranges of consecutive texts holding about ``characters`` each; a longer text stands alone."""
     start, held = 0, 0
@@ -116,3 +123,11 @@ def sequence_hashes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     nth = np.arange(bounds[-1] - bounds[0]) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     terms = hashes[bounds[0] : bounds[-1]] * _powers(max(6, int(sizes.max(initial=0)).bit_length()))[nth]
     return mix(np.add.reduceat(terms, bounds[:-1] - bounds[0])) if len(sizes) else np.zeros(0, np.uint64)
+
+
+def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """One hash for the ``width`` words from each word on, of all of them in order."""
+    bits = max(6, len(hashes).bit_length())
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(bits)[: len(hashes)], dtype=np.uint64)])
+    runs = sums[width:] - sums[:-width]
+    return mix(runs * _inverse_powers(bits)[: len(runs)])
