@@ -1,17 +1,18 @@
 """SentencePiece BPE encoding with merge dropout, and its exact inverse.
 
-Merges are taken from an agenda, best piece first.  A keyed hash decides for
-each candidate merge whether it is skipped, so the same seed always gives the
-same segmentation, other seeds give others, and all of them decode to the text.
+Merges are taken from an agenda, best piece first.  A keyed hash decides which
+merges are skipped, so the same seed always gives a document the same
+segmentation, other seeds give others, and all of them decode to the text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
 from operator import add
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -52,25 +53,39 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+class Segmentation(NamedTuple):
+    """Ids of one word as bytes, the number of merges that came up, the turns of those skipped, and what follows if one more is."""
+
+    ids: bytes
+    merges: int
+    skipped: tuple[int, ...]
+    further: dict[int, Segmentation]
+
+
 class Encoder:
-    """Encode texts; a merge is skipped with probability ``dropout``, decided by ``seed`` and the merge itself.
+    """Encode texts; every merge in every word is skipped with probability ``dropout``.
 
-    A word's occurrences take ``variants`` keys in turn, so that repeated words
-    vary and their segmentations can still be remembered.
+    ``seed``, the document, the word's place in it and the merge's turn decide, so
+    each occurrence of a word draws anew.  A word is segmented once for each set
+    of skipped merges and remembered with it.
     """
 
-    def __init__(self, vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 0, variants: int = 2):
+    def __init__(self, vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 0):
         self.vocabulary = vocabulary
-        self.variants = variants if dropout else 1
-        # Whether a variant skips the merge into the piece of rank r at place p of a word, modulo 16, stands at 16 r + p.
-        places = np.arange(len(vocabulary.pieces) * 16, dtype=np.uint64)
-        keys = (mix(places + mix(np.array([seed * variants + v + 1], np.uint64))) for v in range(self.variants))
-        self.skipped = [bytes(key < np.uint64(min(dropout, 1.0) * (2**64 - 2**11))) if dropout else b"" for key in keys]
-        self.memo: list[dict[str, bytes]] = [{} for _ in range(self.variants)]
-
-    def segment(self, word: str, variant: int = 0) -> list[int]:
-        """Piece ids of one word with its leading spaces."""
-        ranks, pieces, skipped = self.vocabulary.ranks, self.vocabulary.pieces, self.skipped[variant]
+        self.dropout = dropout
+        self.seed = seed
+        self.memo: dict[str, Segmentation] = {}
+        self.remembered = 0
+
+    def kept(self, keys: np.ndarray, nth: np.ndarray | int) -> np.ndarray:
+        """How many merges are taken between the skipped one before the ``nth`` and that one, for words with these keys."""
+        drawn = (mix(keys + mix(np.atleast_1d(nth).astype(np.uint64) + np.uint64(1))) >> np.uint64(11)) + 0.5
+        with np.errstate(divide="ignore"):
+            return np.minimum(np.log(drawn / 2**53) / np.log1p(-min(self.dropout, 1.0)), 2**40).astype(np.int64)
+
+    def segment(self, word: str, skipped: Collection[int] = ()) -> tuple[list[int], int]:
+        """Piece ids of one word with its leading spaces, without the merges whose turns are ``skipped``, and how many came up."""
+        ranks, pieces, merges = self.vocabulary.ranks, self.vocabulary.pieces, 0
         symbols: list[str | None] = [SPACE if c == " " else _LITERAL if c == SPACE else c for c in word]
         n = len(symbols)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -83,7 +98,8 @@ class Encoder:
             first, second, piece = symbols[left], symbols[right], pieces[rank]
             if first is None or second is None or after[left] != right or first + second != piece:
                 continue
-            if skipped and skipped[rank << 4 | left & 15]:
+            merges += 1
+            if merges - 1 in skipped:
                 continue
             symbols[left], symbols[right] = piece, None
             follows = after[left] = after[right]
@@ -99,22 +115,46 @@ class Encoder:
                 ids.append(known[symbol])
             elif symbol is not None:
                 ids.extend(byte_ids[b] for b in (SPACE if symbol == _LITERAL else symbol).encode("utf-8", "surrogatepass"))
-        return ids
+        return ids, merges
+
+    def remember(self, word: str, skipped: tuple[int, ...], among: dict) -> Segmentation:
+        ids, merges = self.segment(word, skipped)
+        found = among[skipped[-1] if skipped else word] = Segmentation(np.array(ids, "<i4").tobytes(), merges, skipped, {})
+        self.remembered += 1
+        return found
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str, document: int = 0) -> np.ndarray:
         if not text:
             return np.zeros(0, "<i4")
-        parts = []
-        for i, word in enumerate(_WORD.findall(" " + text)):
-            memo = self.memo[i % self.variants]
-            ids = memo.get(word)
-            if ids is None:
-                ids = np.array(self.segment(word, i % self.variants), "<i4").tobytes()
-                if len(memo) >= _MEMO:
-                    memo.clear()
-                if len(word) < 64:
-                    memo[word] = ids
-            parts.append(ids)
+        if self.remembered >= _MEMO:
+            self.memo, self.remembered = {}, 0
+        words = _WORD.findall(" " + text)
+        long = [i for i, word in enumerate(words) if len(word) >= 64]
+        whole = {i: words[i] for i in long}
+        for i in long:
+            words[i] = ""
+        memo = self.memo
+        found = [memo.get(word) or self.remember(word, (), memo) for word in words]
+        parts = [x.ids for x in found]
+        keys = np.zeros(len(words), np.uint64)
+        if self.dropout:
+            start = mix(mix(np.array([document & 2**64 - 1], np.uint64)) + np.uint64(self.seed & 2**64 - 1))
+            keys = mix(np.arange(len(words), dtype=np.uint64) + start)
+            left, turns, nth = np.arange(len(words)), self.kept(keys, 0), 0
+            merges = np.array([x.merges for x in found])
+            while len(left := left[more := turns < merges]):
+                turns = turns[more]
+                for i, turn in zip(left.tolist(), turns.tolist(), strict=True):
+                    x = found[i]
+                    found[i] = x = x.further.get(turn) or self.remember(words[i], (*x.skipped, turn), x.further)
+                    parts[i] = x.ids
+                nth += 1
+                turns = turns + 1 + self.kept(keys[left], nth)
+                merges = np.array([found[i].merges for i in left.tolist()])
+        for i, word in whole.items():
+            # No more than three merges a character come up.
+            skipped = set((np.cumsum(self.kept(keys[i], np.arange(3 * len(word))) + 1) - 1).tolist()) if self.dropout else ()
+            parts[i] = np.array(self.segment(word, skipped)[0], "<i4").tobytes()
         return np.frombuffer(b"".join(parts), "<i4")
 
 
@@ -140,7 +180,8 @@ def encode_documents(
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 texts = part.column(1).to_pylist()
-                ids = [None if t is None else encoder.encode(t) for t in texts]
+                docs = part.column(0).to_pylist()
+                ids = [None if t is None else encoder.encode(t, d or 0) for d, t in zip(docs, texts, strict=True)]
                 back = [None if t is None else decode(known, i) == t for t, i in zip(texts, ids, strict=True)]
                 sizes = [None if i is None else len(i) for i in ids]
                 columns = [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(sizes, pa.int64()), pa.array(back, pa.bool_())]

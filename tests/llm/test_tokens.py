@@ -57,6 +57,18 @@ def test_dropout_varies_and_decodes(dropout):
     assert (one != other) == (dropout < 1)
 
 
+def test_every_occurrence_draws_its_own_merges():
+    known = vocabulary(PIECES)
+    encoder = Encoder(known, dropout=0.1)
+    whole, merges = encoder.segment(" a")
+    found = [encoder.encode("a " * 1000, document).tolist() for document in range(20)]
+    assert len(whole) == merges == 1
+    assert abs(sum(ids.count(whole[0]) for ids in found) / 20_000 - 0.9) < 0.01
+    assert len(set(map(tuple, found))) == 20
+    varied = encoder.segment(" something")[0]
+    assert len({tuple(encoder.encode("something", document)) for document in range(300)} - {tuple(varied)}) > 5
+
+
 def test_encode_documents_handles_nulls(documents):
     found = encode_documents(documents([None, "", "a b"]), PIECES, dropout=0).orderBy("doc_id").collect()
     assert [r.n_ids for r in found] == [None, 0, 2]
