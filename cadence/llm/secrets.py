@@ -20,6 +20,8 @@ KINDS = ("assign", "access", "hex", "random")
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 #: Chance that two letters of ordinary text are equal.
 TEXT_COINCIDENCE = 0.065
+#: The same for text in which only the letters A to F occur.
+HEX_TEXT_COINCIDENCE = 0.26
 
 
 def find(text: Column, pattern: str) -> Column:
@@ -50,17 +52,23 @@ def battery(token: Column) -> Column:
     ``random`` says that its characters pass, at one in a thousand together, the
     chi-squared test of an even spread over the inferred alphabet, the runs test
     and the test of serial correlation.  ``p`` is the chance that ordinary text
-    of this length repeats as few characters, so short tokens need more evidence.
+    of this length and alphabet repeats as few characters, so short tokens need
+    more evidence.
     """
     has = lambda letters: token.rlike(f"[{letters}]")
     upper, lower, digit = has("A-Z"), has("a-z"), has("0-9")
+    hexadecimal = token.rlike("^[0-9A-F]+$") & upper & digit
     alphabet = (
-        F.when(upper & lower & digit, UPPER + LOWER + DIGITS + "+/_-=")
+        F.when(hexadecimal, DIGITS + UPPER[:6] + "+/_-=")
+        .when(token.rlike("^[A-Z2-7]+=*$") & upper & digit, UPPER + "234567+/_-=")
+        .when(token.rlike("^[a-z2-7]+=*$") & lower & digit, LOWER + "234567+/_-=")
+        .when(upper & lower & digit, UPPER + LOWER + DIGITS + "+/_-=")
         .when(upper & digit, UPPER + DIGITS + "+/_-=")
         .when(lower & digit, LOWER + DIGITS + "+/_-=")
     )
     # A local name for an expression: the array is computed once and handed to the lambda.
-    given = F.array(F.struct(alphabet.alias("alphabet"), F.split(token, "").alias("chars")))
+    coincidence = F.when(hexadecimal, HEX_TEXT_COINCIDENCE).otherwise(TEXT_COINCIDENCE)
+    given = F.array(F.struct(alphabet.alias("alphabet"), F.split(token, "").alias("chars"), coincidence.alias("coincidence")))
 
     def judge(x: Column) -> Column:
         chars, letters = x["chars"], x["alphabet"]
@@ -71,7 +79,7 @@ def battery(token: Column) -> Column:
         chi, free = squares * size / n - n, size - 1
         z_spread = (F.pow(F.greatest(chi, F.lit(0.0)) / free, 1 / 3) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free))
         ranks = F.transform(chars, lambda c: F.instr(letters, c).cast("double"))
-        return F.struct(n.alias("n"), size.alias("size"), squares.alias("squares"), z_spread.alias("z_spread"), ranks.alias("ranks"))
+        return F.struct(n.alias("n"), x["coincidence"].alias("coincidence"), squares.alias("squares"), z_spread.alias("z_spread"), ranks.alias("ranks"))
 
     def conclude(x: Column) -> Column:
         n, ranks = x["n"], x["ranks"]
@@ -92,7 +100,7 @@ def battery(token: Column) -> Column:
             & (2 * upper_tail(F.abs(z_runs)) > limit)
             & (2 * upper_tail(F.abs(z_serial)) > limit)
         )
-        usual = TEXT_COINCIDENCE * n * (n - 1) / 2
+        usual = x["coincidence"] * n * (n - 1) / 2
         p = upper_tail((usual - (x["squares"] - n) / 2) / F.sqrt(usual))
         return F.struct(passes.alias("random"), p.alias("p"))
 
