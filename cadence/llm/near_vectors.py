@@ -1,8 +1,8 @@
 """Near-duplicate vectors by product quantisation.
 
 Unit vectors are listed under their nearest coarse centre, and what is left of
-each is coded per subspace.  A vector probes its own list and those it nearly
-belongs to.  Distances looked up from the codes, less the known error of each
+each is coded per subspace.  A vector probes its own list and all others that can
+hold a neighbour.  Distances looked up from the codes, less the known error of each
 code, discard most candidates, and the exact cosine decides the rest.
 """
 
@@ -117,8 +117,8 @@ def near_duplicate_vectors(
     The quantiser is fitted on about ``sample_size`` vectors; every vector is
     listed.  Lists are cut into blocks of about ``block`` vectors, so no list has
     to fit into one task, and a block sends on one link per vector rather than
-    every pair.  Lists are probed up to four standard deviations of where a
-    neighbour may lie.
+    every pair.  Every list whose border lies within the distance of a link is
+    probed, so no link is lost.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     rows = (
@@ -152,7 +152,6 @@ def _links(valid: DataFrame, dims: int, count: int, cosine: float, list_size: in
     sample = unit(sample if len(sample) else np.ones((1, dims)))
     shared = spark.sparkContext.broadcast(Quantiser.fit(sample, max(1, min(count // list_size, len(sample) // 20))))
     radius = float(np.sqrt(2 - 2 * cosine))
-    reach = min(radius, 4 * radius / np.sqrt(dims))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         quantiser = shared.value
@@ -161,7 +160,7 @@ def _links(valid: DataFrame, dims: int, count: int, cosine: float, list_size: in
                 part = batch.slice(start, 2000)
                 points = unit(part.column("v").flatten().to_numpy().reshape(-1, dims))
                 own, codes, error = quantiser.encode(points)
-                near = quantiser.probes(points, own, reach)
+                near = quantiser.probes(points, own, radius + 1e-6)
                 near[np.arange(len(own)), own] = True
                 probes = pa.ListArray.from_arrays(np.concatenate([[0], near.sum(1).cumsum()]).astype(np.int32), pa.array(np.nonzero(near)[1].astype(np.int32)))
                 packed = [pa.array([x.tobytes() for x in y], pa.binary()) for y in (points, codes)]

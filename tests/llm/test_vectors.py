@@ -37,6 +37,21 @@ def test_links_match_brute_force(spark, vectors):
     assert all(found[i].n_links == 0 and found[i].kept for i, *_ in ODD)
 
 
+def test_no_link_between_lists_is_lost(spark):
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(1000, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    base[:, :2] *= 4  # so that lists part along two directions
+    copies = base.copy()
+    copies[:, :2] += rng.normal(size=(1000, 2)) * 0.12  # and copies differ in the same two
+    points = np.concatenate([base, copies]).astype(np.float32)
+    found = near_duplicate_vectors(spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(points)], VECTORS), list_size=100).collect()
+    unit = points.astype(float) / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.98
+    assert linked.sum() > 2500
+    assert {r.vec_id: r.n_links for r in found} == dict(enumerate((linked.sum(1) - 1).tolist()))
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(4)
     values = rng.integers(-4, 5, (300, 6))  # few distinct scores, so many ties
