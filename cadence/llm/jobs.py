@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import language, packing, passages, repeated_bytes, secrets, subword, top_k, url_rules
+from cadence.llm import byte_level, filter_audit, language, packing, passages, repeated_bytes, secrets, subword, top_k, url_rules
+from cadence.llm import fill_in_middle as middle
 from cadence.llm import near_documents as near
 from cadence.llm.near_vectors import near_duplicate_vectors
 
@@ -104,3 +105,35 @@ def remove_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
 def near_vectors(spark: SparkSession, root: str) -> DataFrame:
     """How many near-duplicates of its own label every vector has, and its group of them."""
     return near_duplicate_vectors(table(spark, root, "embeddings"))
+
+
+def fill_in_middle(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for training to fill in the middle, as checksums of the result and of the text rebuilt from it."""
+    docs = table(spark, root, "documents").select("doc_id", middle.fill_in_middle(F.col("text"), F.col("doc_id")).alias("parts"))
+    return docs.select("doc_id", "parts.*").select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def encode_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as byte-level BPE ids, and as the text decoded from them: counts and checksums."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = table(spark, root, "documents").select("doc_id", byte_level.encode(F.col("text"), ranks).alias("tokens"))
+    return docs.select(
+        "doc_id",
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(byte_level.decode(F.col("tokens.ids"), F.col("tokens.offsets"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove per language, in every order in which they can be applied."""
+    docs = table(spark, root, "documents").select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("part"))
+    return filter_audit.audit_orders(filter_audit.failed_filters(docs), table(spark, root, "labels"))
