@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import cache
+from functools import cache, cached_property
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -204,11 +204,11 @@ class Merger:
 class Codec:
     """Encodes and decodes with the ranks of a ``.tiktoken`` file; merged pieces are remembered, up to ``most`` of them."""
 
-    def __init__(self, path: str, most: int = 1 << 19):
+    def __init__(self, path: str, most: int = 1 << 17):
         self.most = most
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self.ranks, self.merger = ranks, Merger(ranks)
+        self.ranks = ranks
         self.merged: dict[bytes, tuple[int, ...]] = {}
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
@@ -217,12 +217,17 @@ class Codec:
         self.sizes = np.array([len(token) for token in tokens])
         self.firsts = np.cumsum(self.sizes) - self.sizes
 
-    def merge(self, pieces: set[bytes]) -> None:
-        """Remember the ids of new pieces; a piece that is a token has its rank as its only id."""
-        if len(self.merged) + len(pieces) > self.most:
-            self.merged.clear()
+    @cached_property
+    def merger(self) -> Merger:
+        return Merger(self.ranks)
+
+    def learn(self, pieces: set[bytes]) -> None:
+        """Know the ids of all these pieces; if that gets too many, only those met before as well are kept of the others."""
+        fresh = pieces - self.merged.keys()
+        if len(self.merged) + len(fresh) > self.most:
+            self.merged = {piece: self.merged[piece] for piece in pieces - fresh}
         short = []
-        for piece in pieces:
+        for piece in fresh:
             if piece in self.ranks:
                 self.merged[piece] = (self.ranks[piece],)
             elif len(piece) > 64:
@@ -244,10 +249,7 @@ class Codec:
         stops = np.minimum(stops, ends[np.searchsorted(ends, starts)]) if len(starts) else starts
         whole = joined.encode()
         pieces = [whole[a:b] for a, b in zip(places[starts].tolist(), places[stops].tolist(), strict=True)]
-        distinct = set(pieces)
-        if not distinct <= self.merged.keys():
-            fits = len(self.merged) + len(distinct) <= self.most
-            self.merge(distinct - self.merged.keys() if fits else distinct)
+        self.learn(set(pieces))
         found = list(map(self.merged.__getitem__, pieces))
         counts = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.fromiter(chain.from_iterable(found), np.int32, counts.sum())
@@ -285,7 +287,7 @@ def encode(text: Column, ranks: str) -> Column:
     def tokens(texts: pa.Array) -> pa.Array:
         texts = texts.to_pylist()
         parts = [pa.array([], pa.struct([(name, pa.list_(pa.int32())) for name in ("ids", "offsets")]))]
-        for a, b in slices(texts):
+        for a, b in slices(texts, 250_000):
             ids, offsets, bounds = codec(ranks).encode([text or "" for text in texts[a:b]])
             lists = [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(x)) for x in (ids, offsets)]
             parts.append(pa.StructArray.from_arrays(lists, ["ids", "offsets"]))
@@ -300,8 +302,8 @@ def decode(ids: Column, offsets: Column, ranks: str) -> Column:
     @F.arrow_udf("binary")
     def texts(ids: pa.Array, offsets: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.binary())]
-        for start in range(0, len(ids), 1000):
-            some, places = ids.slice(start, 1000), offsets.slice(start, 1000)
+        for start in range(0, len(ids), 200):
+            some, places = ids.slice(start, 200), offsets.slice(start, 200)
             bounds = np.append(0, np.cumsum(some.value_lengths().fill_null(0).to_numpy()))
             found, out = codec(ranks).decode(some.flatten().to_numpy(), places.flatten().to_numpy(), bounds)
             whole = pa.Array.from_buffers(pa.binary(), len(some), [None, pa.py_buffer(out.astype(np.int32)), pa.py_buffer(found)])
