@@ -39,6 +39,18 @@ class Numbers(dict):
         return number
 
 
+def pack(terms: np.ndarray, counts: np.ndarray) -> bytes:
+    """Terms, as steps from one to the next, and counts: compressed, with bytes of equal weight together."""
+    numbers = np.concatenate([np.diff(terms, prepend=0), counts]).astype("<i4")
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(pa.decompress(packed, 8 * cells, "zstd"), np.uint8).reshape(4, -1)
+    steps, counts = np.ascontiguousarray(planes.T).view("<i4").reshape(2, -1)
+    return np.cumsum(steps, dtype=np.int64), counts
+
+
 class Shard:
     """Texts as rows of word counts, and what else is known of each of them."""
 
@@ -55,19 +67,14 @@ class Shard:
         return size
 
     def columns(self) -> tuple[pa.Array, ...]:
-        """(rows, bounds, terms, counts, words), each as one list."""
+        """(rows, bounds, cells, words) of the whole shard, each as one value."""
         width = max(1, len(self.numbers))
         owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
         cells, counts = np.unique(owner * width + np.concatenate(self.words), return_counts=True)
         bounds = np.searchsorted(cells, np.arange(len(self.sizes) + 1) * width)
-        lists = (
-            pa.concat_arrays(self.about),
-            pa.array(bounds.astype(np.int32)),
-            pa.array((cells % width).astype(np.int32)),
-            pa.array(counts.astype(np.int32)),
-            pa.array(list(self.numbers), pa.string()),
-        )
-        return tuple(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)
+        lists = pa.concat_arrays(self.about), pa.array(bounds.astype(np.int32)), pa.array(list(self.numbers), pa.string())
+        rows, bounds, words = (pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)
+        return rows, bounds, pa.array([pack(cells % width, counts)]), words
 
 
 def document_term_matrix(docs: DataFrame, text: str = "text", most_words: int = 2_000_000) -> DataFrame:
@@ -87,7 +94,7 @@ def document_term_matrix(docs: DataFrame, text: str = "text", most_words: int =
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 33
-        names = ["shard", "rows", "bounds", "terms", "counts", "words"]
+        names = ["shard", "rows", "bounds", "cells", "words"]
         shard, held = Shard(), 0
         for batch in batches:
             start = 0
@@ -104,8 +111,7 @@ def document_term_matrix(docs: DataFrame, text: str = "text", most_words: int =
 
     # Numbers within a shard must not change between the two uses, so shards are written down.
     folder = f"{checkpoint_root(spark)}/terms-{uuid4()}"
-    kind = f"shard long, rows array<{row}>, bounds array<int>, terms array<int>, counts array<int>"
-    given.mapInArrow(build, f"{kind}, words array<string>").write.parquet(folder)
+    given.mapInArrow(build, f"shard long, rows array<{row}>, bounds array<int>, cells binary, words array<string>").write.parquet(folder)
     shards = spark.read.parquet(folder)
 
     # Every bucket numbers its own words; as many numbers lie between them as there are buckets.
@@ -119,9 +125,9 @@ def document_term_matrix(docs: DataFrame, text: str = "text", most_words: int =
         codes, terms = (numbers.column(c).to_numpy() for c in ("code", "term"))
         known = np.zeros(len(codes), np.int64)
         known[codes] = terms
-        found = local.column("terms").combine_chunks()
-        terms = pa.ListArray.from_arrays(found.offsets, pa.array(known[found.values.to_numpy()]))
-        return local.select(["rows", "bounds"]).append_column("terms", terms).append_column("counts", local.column("counts"))
+        terms, counts = unpack(local.column("cells")[0].as_py(), local.column("bounds")[0][-1].as_py())
+        lists = (pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x)) for x in (known[terms], counts))
+        return pa.table([local.column("rows"), local.column("bounds"), *lists], ["rows", "bounds", "terms", "counts"])
 
     return (
         shards.drop("words").groupBy("shard").cogroup(numbered.groupBy("shard"))
