@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.operators import audit, model, quality
-from cadence.plans.inputs import listen_events, song_records, staged_events, staged_songs
-from cadence.specs import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
+from cadence.operators import audit, quality
+from cadence.plans.inputs import listen_events, song_records
+from cadence.plans.model import stored
+from cadence.specs import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 
 # Code-point widths of the raw text columns against their declared limits.
 _WIDTH_ROWS = [("listen_events", c.name, c.width) for c in STAGING_EVENTS.columns if c.width] + [
@@ -98,24 +99,14 @@ FROM ev GROUP BY page, status
 )
 
 
-def _built(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    events, songs = staged_events(spark, root), staged_songs(spark, root)
-    songplays = model.build_songplays(events, songs)
-    facts = model.songplay_facts(events, songs)
-    return {
-        "songplays": songplays,
-        "users": model.build_users(events),
-        "songs": model.build_songs(songs),
-        "artists": model.build_artists(songs),
-        "time": model.build_time(facts),
-    }
+def _stored(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {spec.name: stored(spark, root, spec) for spec in STAR_TABLES}
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """NULLs in the declared NOT NULL columns of each star table; rows are kept."""
-    tables = _built(spark, root)
-    specs = {"songplays": SONGPLAYS, "users": USERS, "songs": SONGS, "artists": ARTISTS, "time": TIME}
-    return audit.union_all([audit.check_not_null(tables[n], specs[n]) for n in specs])
+    tables = _stored(spark, root)
+    return audit.union_all([audit.check_not_null(tables[spec.name], spec) for spec in STAR_TABLES])
 
 
 def check_widths(spark: SparkSession, root: str) -> DataFrame:
@@ -127,14 +118,14 @@ def check_widths(spark: SparkSession, root: str) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
     """Declared primary-key values held by more than one row of the built star schema."""
-    tables = _built(spark, root)
-    specs = {"songplays": SONGPLAYS, "users": USERS, "songs": SONGS, "artists": ARTISTS, "time": TIME}
+    tables = _stored(spark, root)
+    specs = {spec.name: spec for spec in STAR_TABLES}
     return audit.union_all([audit.check_primary_key(tables[n], n, specs[n].primary_key) for n in specs])
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """Songplays values with no row in the referenced dimension."""
-    tables = _built(spark, root)
+    tables = _stored(spark, root)
     refs = {col: (tables[t], c) for col, (t, c) in SONGPLAYS.foreign_keys.items()}
     return audit.check_foreign_keys(tables["songplays"], refs)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +9,7 @@ from cadence.functions.keys import surrogate_key
 from cadence.operators import history, model
 from cadence.plans.inputs import listen_events, staged_songs
 from cadence.plans.warehouse import Warehouse
+from cadence.session import ensure_checkpoint_dir
 from cadence.specs import SONGPLAYS, TIME, Column, TableSpec
 
 # Events that arrived before this moment form the songplays already loaded.
@@ -47,23 +47,20 @@ USERS_LEVEL_HISTORY = TableSpec(
 
 
 def merge_songplays(wh: Warehouse, new_facts: DataFrame) -> DataFrame:
-    """Add facts not yet stored, numbered after the current maximum id; extend ``time``.
+    """Append the facts that are not stored yet, numbered after the current maximum id; extend ``time``.
 
-    Existing rows keep their ids.  The stored snapshot is read by path and the
-    merged table written as a new snapshot, so the write never reads its own
-    output.
+    Stored rows are neither changed nor rewritten.  Repeating a merge that stopped
+    midway adds what is missing.
     """
-    existing = wh.read_snapshot(SONGPLAYS.name)
-    fact_cols = model.FACT_COLUMNS
-    cond = [new_facts[c].eqNullSafe(existing[c]) for c in fact_cols]
-    fresh = new_facts.select(*fact_cols).distinct().join(existing.select(*fact_cols), cond, "left_anti")
+    columns = model.FACT_COLUMNS
+    existing = wh.table(SONGPLAYS.name)
     top = existing.agg(F.coalesce(F.max("songplay_id"), F.lit(0))).first()[0]
-    shifted = surrogate_key(fresh, "songplay_id", start=top + 1, buckets=wh.buckets)
-    merged = wh.write(existing.unionByName(shifted), SONGPLAYS)
+    ensure_checkpoint_dir(wh.spark)
+    fresh = new_facts.select(*columns).subtract(existing.select(*columns)).checkpoint()
+    merged = wh.write(surrogate_key(fresh, "songplay_id", start=top + 1, buckets=wh.buckets), SONGPLAYS, mode="append")
     if wh.exists(TIME.name):
-        times = wh.read_snapshot(TIME.name)
-        new_times = shifted.select("start_time").distinct().join(times.select("start_time"), "start_time", "left_anti")
-        wh.write(times.unionByName(model.build_time(new_times)), TIME)
+        new_times = new_facts.select("start_time").subtract(wh.table(TIME.name).select("start_time"))
+        wh.write(model.build_time(new_times), TIME, mode="append")
     else:
         wh.write(model.build_time(merged), TIME)
     return merged
@@ -75,7 +72,7 @@ def merge_songplays_increment(spark: SparkSession, root: str, warehouse: Warehou
     The result equals one full build's rows; earlier facts keep their ids and
     new facts get ids above the earlier maximum.
     """
-    wh = warehouse or Warehouse.for_source(spark, root)
+    wh = warehouse or Warehouse.for_source(spark, root, purpose="merged")
     events = listen_events(spark, root)
     songs = staged_songs(spark, root)
     earlier = model.stage_listen_events(events.where(F.col("arrived_at") < F.lit(INCREMENT_CUTOFF).cast("timestamp_ntz")))

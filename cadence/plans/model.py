@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cadence.operators import analytics, model
 from cadence.plans.inputs import listen_events, song_records, staged_events, staged_songs
 from cadence.plans.warehouse import Warehouse
-from cadence.specs import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
+from cadence.specs import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
 
 # Shared SQL text: the matched, de-duplicated plays of the fact table.
 SONGPLAY_FACTS_SQL = """
@@ -63,33 +63,44 @@ FROM a LEFT JOIN song_records s
 """
 
 
+def star_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """Where the star schema of a folder's parsed events and song records is stored."""
+    return Warehouse.for_source(spark, root, purpose="events")
+
+
 def build_songplays(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build and store the songplays fact (clustered by song_id, sorted by user, artist, time)."""
-    wh = warehouse or Warehouse.for_source(spark, root)
+    wh = warehouse or star_warehouse(spark, root)
     facts = model.build_songplays(staged_events(spark, root), staged_songs(spark, root), buckets=wh.buckets)
     return wh.write(facts, SONGPLAYS)
 
 
 def build_users(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
-    wh = warehouse or Warehouse.for_source(spark, root)
+    wh = warehouse or star_warehouse(spark, root)
     return wh.write(model.build_users(staged_events(spark, root)), USERS)
 
 
 def build_songs(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
-    wh = warehouse or Warehouse.for_source(spark, root)
+    wh = warehouse or star_warehouse(spark, root)
     return wh.write(model.build_songs(staged_songs(spark, root)), SONGS)
 
 
 def build_artists(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
-    wh = warehouse or Warehouse.for_source(spark, root)
+    wh = warehouse or star_warehouse(spark, root)
     return wh.write(model.build_artists(staged_songs(spark, root)), ARTISTS)
 
 
 def build_time(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the time dimension of the matched plays' start times, sorted by start_time."""
-    wh = warehouse or Warehouse.for_source(spark, root)
-    facts = model.songplay_facts(staged_events(spark, root), staged_songs(spark, root))
-    return wh.write(model.build_time(facts), TIME)
+    """Store the time dimension of the stored songplays, sorted by start_time."""
+    wh = warehouse or star_warehouse(spark, root)
+    return wh.write(model.build_time(stored(spark, root, SONGPLAYS, wh)), TIME)
+
+
+def stored(spark: SparkSession, root: str, spec: TableSpec, warehouse: Warehouse | None = None) -> DataFrame:
+    """A stored star table, built first only if it is missing: reports read it and never replace it."""
+    wh = warehouse or star_warehouse(spark, root)
+    build = {SONGPLAYS.name: build_songplays, USERS.name: build_users, SONGS.name: build_songs, ARTISTS.name: build_artists, TIME.name: build_time}
+    return wh.table(spec.name) if wh.exists(spec.name) else build[spec.name](spark, root, wh)
 
 
 def songplay_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +110,7 @@ def songplay_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_song_chart(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The weekly song chart, answered from the stored songplays and songs."""
-    return analytics.weekly_song_chart(build_songplays(spark, root, warehouse), build_songs(spark, root, warehouse))
+    return analytics.weekly_song_chart(*(stored(spark, root, spec, warehouse) for spec in (SONGPLAYS, SONGS)))
 
 
 # Songs ranked per week by plays; earlier rank and weeks so far come from the same song's other weeks.

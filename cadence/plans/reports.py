@@ -1,12 +1,13 @@
-"""Analysts' reports over the star schema, computed from the parsed input tables."""
+"""Analysts' reports over the stored star schema and the parsed input tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.operators import analytics, engagement, model
-from cadence.plans.inputs import listen_events, song_records, staged_events, staged_songs
-from cadence.plans.model import SONGPLAY_FACTS_SQL
+from cadence.operators import analytics, engagement
+from cadence.plans.inputs import listen_events, song_records
+from cadence.plans.model import SONGPLAY_FACTS_SQL, stored
+from cadence.specs import SONGPLAYS, SONGS, USERS
 
 # Plays per title, same titles merged, unknown titles as ''.
 TOP_SONGS_SQL = (
@@ -34,9 +35,7 @@ GROUP BY 1, 2 ORDER BY play_count DESC, u.gender NULLS FIRST, song
 
 
 def _star(spark: SparkSession, root: str):
-    events, songs = staged_events(spark, root), staged_songs(spark, root)
-    facts = model.songplay_facts(events, songs)
-    return facts, model.build_users(events), model.build_songs(songs)
+    return tuple(stored(spark, root, spec) for spec in (SONGPLAYS, USERS, SONGS))
 
 
 def top_songs(spark: SparkSession, root: str) -> DataFrame:
@@ -228,7 +227,7 @@ def top_songs_within_gender(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _facts(spark: SparkSession, root: str) -> DataFrame:
-    return model.songplay_facts(staged_events(spark, root), staged_songs(spark, root))
+    return stored(spark, root, SONGPLAYS)
 
 
 def top_artists(spark: SparkSession, root: str) -> DataFrame:

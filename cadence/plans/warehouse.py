@@ -3,7 +3,7 @@
 Tables are Parquet datasource tables in one database of the session catalog.
 Every write lands in a fresh snapshot folder and the catalog entry is then
 pointed at it, so a re-run replaces a table instead of appending to it,
-readers of the previous snapshot are never disturbed, and nothing is deleted.
+readers of the previous snapshot are never disturbed, and no older one is deleted.
 A table with a distribution key is bucketed on it and sorted within buckets by
 its sort keys, so joins on equal bucket counts (songplays and songs on
 ``song_id``) need no exchange and sort keys give Parquet min/max skipping.
@@ -12,12 +12,14 @@ its sort keys, so joins on equal bucket counts (songplays and songs on
 from __future__ import annotations
 
 import hashlib
+import operator
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.session import warehouse_dir
@@ -41,15 +43,16 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
     @classmethod
-    def for_source(cls, spark: SparkSession, root: str, buckets: int | None = None) -> "Warehouse":
+    def for_source(cls, spark: SparkSession, root: str, buckets: int | None = None, purpose: str = "") -> "Warehouse":
         """The warehouse fed from one input folder: its own database, named after the folder.
 
         Keeping one database per source keeps merges and appends from one
-        source out of another's tables.
+        source out of another's tables.  Jobs whose tables have another layout or
+        content than usual name their ``purpose`` and so get a database of their own.
         """
         tail = re.sub(r"[^a-z0-9]+", "_", root.rstrip("/").rsplit("/", 1)[-1].lower()).strip("_")
         digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:8]
-        return cls(spark, f"{DEFAULT_DATABASE}_{tail}_{digest}", buckets=buckets)
+        return cls(spark, "_".join(filter(None, (DEFAULT_DATABASE, tail, digest, purpose))), buckets=buckets)
 
     def location(self, table: str) -> str:
         """The folder of the table's current snapshot."""
@@ -82,16 +85,50 @@ class Warehouse:
         """Drop a table's catalog entry; its files stay."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
-    def _replace(self, writer: DataFrameWriter, table: str) -> None:
-        """Write a new snapshot under a name of its own, then let ``table`` mean it.
+    def _replace(self, writer: DataFrameWriter, table: str, accept: Callable[[], bool] = lambda: True) -> bool:
+        """Write a new snapshot under a name of its own, then let ``table`` mean it if ``accept`` says so.
 
-        A failed write leaves the earlier table as it was.
+        A failed write leaves the earlier table as it was; so does a refused one,
+        whose files are removed again.
         """
-        fresh = f"{table}__next"
+        fresh, folder = f"{table}__next", self.snapshot_path(table)
         self.forget(fresh)
-        writer.option("path", self.snapshot_path(table)).saveAsTable(self.name(fresh))
-        self.forget(table)
-        self.spark.sql(f"ALTER TABLE {self.name(fresh)} RENAME TO {self.name(table)}")
+        writer.option("path", folder).saveAsTable(self.name(fresh))
+        accepted = accept()
+        if accepted:
+            self.forget(table)
+            self.spark.sql(f"ALTER TABLE {self.name(fresh)} RENAME TO {self.name(table)}")
+        else:
+            self.forget(fresh)
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        return accepted
+
+    def loads(self, table: str) -> set[str]:
+        """The loads that a table written by :meth:`add_load` holds."""
+        if not self.exists(table):
+            return set()
+        return {r.partition.removeprefix("load=") for r in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()}
+
+    def add_load(self, df: DataFrame, table: str, load: str) -> None:
+        """Append ``df`` to a table that is kept as one partition per load.
+
+        The rows are written to a folder of their own, which the catalog then adds
+        in one step: readers see all rows of a load or none, and a stopped load
+        leaves the table as it was.
+        """
+        if not self.exists(table):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+            self.spark.sql(
+                f"CREATE TABLE {self.name(table)} ({columns}, `load` STRING) USING parquet "
+                f"PARTITIONED BY (`load`) LOCATION '{self.snapshot_path(table)}'"
+            )
+        folder = self.snapshot_path(table)
+        df.write.parquet(folder)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} ADD PARTITION (`load` = '{load}') LOCATION '{folder}'")
+
+    def drop_load(self, table: str, load: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION (`load` = '{load}')")
 
     def _layout(self, spec: TableSpec) -> str:
         if not spec.distribution_key:
@@ -118,6 +155,37 @@ class Warehouse:
         """Columns of the spec, in order and declared types; strings are never cut."""
         return df.select(*[F.col(c.name).cast(c.spark_type).alias(c.name) for c in spec.columns])
 
+    def _clustered(self, df: DataFrame, spec: TableSpec) -> DataFrameWriter:
+        writer = df.write.format("parquet")
+        if spec.distribution_key:
+            writer = writer.bucketBy(self.buckets, spec.distribution_key)
+            if spec.sort_keys:
+                writer = writer.sortBy(*spec.sort_keys)
+        return writer
+
+    def write_if_clean(self, df: DataFrame, spec: TableSpec) -> dict[str, int]:
+        """Store ``df`` as the spec's table only if no row breaks a declared NOT NULL column or text width.
+
+        Rows are checked while they are written, and the table is replaced only
+        after that.  Returns ``row_count``, ``bad_rows`` and, per column, its faults.
+        """
+        out = self.conform(df, spec)
+        if spec.distribution_key:
+            out = out.hint("rebalance", spec.distribution_key)
+        faults = {c.name: F.lit(False) for c in spec.columns if c.not_null or c.width}
+        for name in spec.not_null_columns:
+            faults[name] |= F.col(name).isNull()
+        for name, width in spec.widths.items():
+            faults[name] |= F.coalesce(F.char_length(name) > width, F.lit(False))
+        counts = Observation()
+        any_fault = reduce(operator.or_, faults.values(), F.lit(False))
+        # In the writing stage itself, where a repeated task is counted once.
+        out = out.observe(
+            counts, F.count(F.lit(1)).alias("row_count"), F.count_if(any_fault).alias("bad_rows"), *[F.count_if(f).alias(c) for c, f in faults.items()]
+        )
+        self._replace(self._clustered(out, spec), spec.name, lambda: counts.get["bad_rows"] == 0)
+        return counts.get
+
     def write(self, df: DataFrame, spec: TableSpec, mode: str = "overwrite") -> DataFrame:
         """Store ``df`` as the spec's table, clustered by its distribution key.
 
@@ -129,15 +197,10 @@ class Warehouse:
         """
         out = self.conform(df, spec)
         writer_df = out.hint("rebalance", spec.distribution_key) if spec.distribution_key else out
-        writer = writer_df.write.format("parquet")
-        if spec.distribution_key:
-            writer = writer.bucketBy(self.buckets, spec.distribution_key)
-            if spec.sort_keys:
-                writer = writer.sortBy(*spec.sort_keys)
         if mode == "append" and self.exists(spec.name):
             writer_df.write.insertInto(self.name(spec.name))
         else:
-            self._replace(writer, spec.name)
+            self._replace(self._clustered(writer_df, spec), spec.name)
         return self.table(spec.name)
 
     def write_plain(self, df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:

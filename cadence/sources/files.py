@@ -2,47 +2,77 @@
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import replace
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cadence.session import checkpoint_root
 from cadence.sources.json_lines import parse_json_lines
 from cadence.specs import TableSpec
 
 _JSON_PATH = re.compile(r"^\$(?:\['([^']+)'\]|\.([A-Za-z_][A-Za-z0-9_]*))$")
 
 
-def relative_key(path: str, root: str) -> F.Column:
-    """The part of a file path column below ``root`` (its object key)."""
-    base = root.rstrip("/") + "/"
-    return F.regexp_replace(F.col(path), "^.*?" + re.escape(base.split("://", 1)[-1]), "")
+def relative_key(path: Column, root: str) -> Column:
+    """The part of a file's URL below ``root`` (its object key), without URL escapes."""
+    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    base = root.rstrip("/").split("://", 1)[-1].removeprefix("file:")
+    return F.regexp_replace(plain, "^.*?" + re.escape(f"{base}/"), "")
 
 
 def split_lines(files: DataFrame, root: str) -> DataFrame:
-    """(source_file, line_no, line) from (path, value) rows holding whole files."""
+    """(source_file, line_no, line) from (path, value) rows holding whole files, as a stream reads small ones."""
     return files.select(
-        relative_key("path", root).alias("source_file"), F.posexplode(F.split("value", "\n")).alias("pos", "line")
+        relative_key(F.col("path"), root).alias("source_file"), F.posexplode(F.split("value", "\n")).alias("pos", "line")
     ).select("source_file", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def read_lines(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
+def number_lines(text: DataFrame) -> DataFrame:
+    """(path, line_no, line) from stored (path, split, at, line) rows.
+
+    ``at`` counts up without gaps within the part of a file that begins at byte
+    ``split``, so a line's number is its place there plus the lines of all earlier
+    parts.  Only one row per part is grouped and joined.
+    """
+    parts = text.groupBy("path", "split").agg(F.count(F.lit(1)).alias("lines"), F.min("at").alias("first"))
+    before = F.sum("lines").over(Window.partitionBy("path").orderBy("split")) - F.col("lines")
+    shifts = parts.select("path", "split", (before - F.col("first") + 1).alias("shift"))
+    return text.join(shifts, ["path", "split"]).select("path", (F.col("at") + F.col("shift")).cast("int").alias("line_no"), "line")
+
+
+def read_lines(spark: SparkSession, root: str, glob: str = "*.json", prefix: str = "") -> DataFrame:
     """(source_file, line_no, line) for every line of every matching file below ``root``.
 
-    Each file is read whole by one task and split into numbered lines, so line
-    numbers are exact; ``source_file`` is the path below ``root``.  Files are
-    found recursively; nested folders need no listing on the driver.
+    With ``prefix``, only files under that folder of ``root`` are read.  Files are
+    found recursively and split over tasks however large they are; ``source_file``
+    is the path below ``root``.  The lines are written to shared storage once, since
+    a second scan of the files could split them elsewhere.
     """
-    files = (
-        spark.read.format("text")
-        .option("wholetext", "true")
+    text = (
+        spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
-        .load(root)
-        .select(F.col("_metadata.file_path").alias("path"), "value")
+        .text(f"{root.rstrip('/')}/{prefix}".rstrip("/"))
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("at"),
+            F.col("value").alias("line"),
+        )
     )
-    return split_lines(files, root)
+    stored = f"{checkpoint_root(spark)}/lines-{uuid4()}"
+    text.write.parquet(stored)
+    numbered = number_lines(spark.read.parquet(stored))
+    return numbered.select(relative_key(F.col("path"), root).alias("source_file"), "line_no", "line")
+
+
+def read_json_paths(spark: SparkSession, path: str) -> list[str]:
+    """The JSON paths listed in a path-mapping file: ``{"jsonpaths": ["$['artist']", ...]}``."""
+    return json.loads(spark.read.option("wholetext", "true").text(path).first()[0])["jsonpaths"]
 
 
 def with_json_paths(spec: TableSpec, paths: list[str]) -> TableSpec:

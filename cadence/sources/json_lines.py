@@ -89,7 +89,8 @@ def parse_json_lines(
     parsed and converted once: JSON -> raw text per key -> typed value -> outcome.
     """
     trimmed = F.btrim(F.col(line_col), F.lit(WHITE_SPACE))
-    record = T.ArrayType(T.StructType([T.StructField(c.key, T.StringType()) for c in spec.columns]))
+    keys = dict.fromkeys(c.key for c in spec.columns)  # several columns may take the same key
+    record = T.ArrayType(T.StructType([T.StructField(key, T.StringType()) for key in keys]))
     parsed = lines.select(
         *keep,
         F.col(line_col).alias("line"),
