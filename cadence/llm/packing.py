@@ -38,6 +38,21 @@ def byte_level_encoder(path: str):
     return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def _whole_tokenizer(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> list[int]:
+    """The ids of a text; the slower library takes over where the fast one can't split a very long run of white space."""
+    try:
+        return byte_level_encoder(path).encode(text, allowed_special="all")
+    except ValueError:
+        return _whole_tokenizer(path).encode(text, add_special_tokens=False).ids
+
+
 class Windows:
     """Open windows of ``size`` ids, filled online; full windows are handed out as lists of pieces.
 
@@ -126,7 +141,6 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_encoder(tokenizer)
         windows, rows = Windows(size), []
         next_id = TaskContext.get().partitionId() << 33
 
@@ -147,7 +161,7 @@ def pack_documents(
 
         for batch in batches:
             for doc, value in zip(batch.column(0), batch.column(1), strict=True):
-                ids = np.array([*encoder.encode(value.as_py() or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*token_ids(value.as_py() or "", tokenizer), end_id], "<u4")
                 doc, total = doc.as_py(), len(ids)
                 whole = total - total % size
                 for start in range(0, whole, size):

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _LARGEST = 2**53  # up to here, sums of whole doubles are exact
+_LONG = 2**63  # scores are 64-bit numbers
 
 
 def usable(vector: Column) -> Column:
@@ -24,6 +25,11 @@ def usable(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & ~bad, F.lit(False))
 
 
+def _scores(items: np.ndarray, query: np.ndarray) -> np.ndarray:
+    products = items @ query
+    return np.clip(products, -_LONG, _LONG - 1) if products.dtype == object else products
+
+
 def threshold_search(items: np.ndarray, order: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, k: int) -> np.ndarray:
     """Indexes of the k best rows of ``items`` (ties: smaller id), without rows whose id is ``own``.
 
@@ -42,7 +48,7 @@ def threshold_search(items: np.ndarray, order: np.ndarray, ids: np.ndarray, quer
         met = met[~seen[met]]
         seen[met] = True
         found = np.concatenate([found, met])
-        scores = np.concatenate([scores, items[met] @ query])
+        scores = np.concatenate([scores, _scores(items[met], query)])
         if len(found) > k:
             best = np.lexsort((ids[found], -scores))[:k]
             found, scores = found[best], scores[best]
@@ -61,7 +67,8 @@ def top_k(queries: DataFrame, items: DataFrame, k: int = 10, block: int = 8192)
     Both tables have ``vec_id`` and ``values`` (array of long).  Ties go to the
     smaller vec_id; an item with the query's own id is left out.  Only vectors of
     equal length are compared; null and empty ones and null ids take no part, and
-    repeated rows count once.  Other columns are ignored.
+    repeated rows count once.  Scores beyond 64 bits count as the largest or smallest
+    number of 64 bits.  Other columns are ignored.
 
     Items are dealt into blocks of about ``block``, queries into groups of 256,
     and every group meets every block once; k rows per query leave a block.
@@ -97,7 +104,7 @@ def top_k(queries: DataFrame, items: DataFrame, k: int = 10, block: int = 8192)
                 out = []
                 for own, vector in zip(asks, query, strict=True):
                     best = threshold_search(matrix, order, ids, vector, own, k)
-                    out += [(own, ids[j], int(matrix[j] @ vector)) for j in best]
+                    out += [(own, ids[j], int(score)) for j, score in zip(best, _scores(matrix[best], vector), strict=True)]
                 columns = list(zip(*out, strict=True)) or [()] * 3
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
 

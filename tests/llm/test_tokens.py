@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from cadence.llm.packing import byte_level_encoder, pack_documents
+from cadence.llm.packing import byte_level_encoder, pack_documents, token_ids
 from cadence.llm.subword import Encoder, decode, encode_documents, vocabulary
 from tests.llm.made_up import prose
 
@@ -21,6 +21,13 @@ def test_ids_equal_those_of_the_tokenizer_file():
         assert byte_level_encoder(BYTES).encode(text, allowed_special="all") == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_very_long_white_space_has_the_ids_of_the_tokenizer_file():
+    from tokenizers import Tokenizer
+
+    text = "a" + " " * 1_500_000 + "b"
+    assert token_ids(text, BYTES) == Tokenizer.from_file(BYTES).encode(text, add_special_tokens=False).ids
+
+
 def test_packing_is_gapless_and_complete(documents):
     texts = [None, *ODD, *[prose(10 + 37 * i, i) for i in range(60)], prose(9000, 99)]
     pieces = pack_documents(documents(texts).repartition(3), BYTES, size=256).collect()

@@ -72,3 +72,10 @@ def test_empty_tables(spark):
     assert near_duplicate_vectors(empty).count() == 0
     items = spark.createDataFrame([], "vec_id long, values array<long>")
     assert top_k(items, items).count() == 0
+
+
+def test_scores_beyond_64_bits_count_as_the_largest(spark):
+    largest = 2**63 - 1
+    items = spark.createDataFrame([(1, [largest, 1]), (2, [largest, 5]), (3, [-largest, 0]), (4, [1, 1])], "vec_id long, values array<long>")
+    found = top_k(items.where("vec_id = 1"), items, k=3).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(2, largest), (4, largest), (3, -(2**63))]
