@@ -15,7 +15,8 @@ def _plan(df):
 
 
 def test_filters_and_columns_reach_the_scan(spark):
-    plan = _plan(reports.top_songs(spark, data_dir("sf0.001")))
+    root = data_dir("sf0.001")
+    plan = _plan(model.songplay_facts(staged_events(spark, root), staged_songs(spark, root)))
     assert "EqualTo(page,NextSong)" in plan
     scans = [line for line in plan.split("\n") if "listen_events.parquet" in line]
     assert scans
@@ -24,6 +25,13 @@ def test_filters_and_columns_reach_the_scan(spark):
         assert "registration" not in schema and "arrived_at" not in schema and "auth" not in schema
 
 
+def test_reports_read_only_what_they_need_of_the_stored_star(spark):
+    plan = _plan(reports.top_songs(spark, data_dir("sf0.001")))
+    assert "listen_events" not in plan and "song_records" not in plan
+    schemas = {line.split("ReadSchema: ")[1].split(">")[0] + ">" for line in plan.split("\n") if "ReadSchema:" in line}
+    assert schemas == {"struct<user_id:int,song_id:string>", "struct<song_id:string,title:string>"}
+
+
 def test_no_python_in_the_builders(spark):
     root = data_dir("sf0.001")
     events, songs = staged_events(spark, root), staged_songs(spark, root)
