@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.operators import analytics, engagement
+from cadence.operators import analytics, audience, engagement
 from cadence.plans.inputs import listen_events, song_records
 from cadence.plans.model import SONGPLAY_FACTS_SQL, stored
 from cadence.specs import SONGPLAYS, SONGS, USERS
@@ -333,3 +333,51 @@ SELECT level, COUNT(*) AS sessions,
        quantile_disc(plays, 0.5) AS plays_p50, quantile_disc(plays, 0.9) AS plays_p90, quantile_disc(plays, 0.99) AS plays_p99
 FROM x GROUP BY level
 """
+
+
+def peak_concurrent_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Each date's largest number of songs playing at the same moment, to plan streaming capacity."""
+    return audience.peak_concurrent_plays(listen_events(spark, root))
+
+
+# Plays cut at midnight; running count of starts and ends per date, ends first.
+PEAK_CONCURRENT_PLAYS_SQL = (
+    DISTINCT_EVENTS_SQL
+    + """, p AS (
+  SELECT epoch_ms(ts) AS t0, epoch_ms(ts) + to_microseconds(CAST(round(length * 1000000) AS BIGINT)) AS t1
+  FROM plays WHERE length > 0 AND isfinite(length)
+), d AS (
+  SELECT t0, t1, unnest(generate_series(date_trunc('day', t0), t1 - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS midnight FROM p
+), moves AS (
+  SELECT midnight, greatest(t0, midnight) AS moment, 1 AS change FROM d
+  UNION ALL SELECT midnight, t1, -1 FROM d
+), running AS (
+  SELECT midnight, moment, SUM(change) OVER (PARTITION BY midnight ORDER BY moment RANGE UNBOUNDED PRECEDING) AS n FROM moves
+)
+SELECT CAST(midnight AS DATE) AS play_date, CAST(MAX(n) AS BIGINT) AS peak_plays, arg_min(moment, (-n, moment)) AS peak_at
+FROM running GROUP BY midnight
+"""
+)
+
+
+def related_artists(spark: SparkSession, root: str) -> DataFrame:
+    """For each artist, the ten artists most often heard in the same sessions ("fans also like")."""
+    return audience.related_artists(stored(spark, root, SONGPLAYS))
+
+
+# Every pair of artists of every session, counted; the ten most similar per artist.
+RELATED_ARTISTS_SQL = (
+    SONGPLAY_FACTS_SQL
+    + """, heard AS (SELECT DISTINCT session_id, artist_id FROM facts WHERE artist_id IS NOT NULL),
+n AS (SELECT artist_id, COUNT(*) AS sessions FROM heard GROUP BY 1),
+pairs AS (
+  SELECT x.artist_id, y.artist_id AS related_artist_id, COUNT(*) AS shared_sessions
+  FROM heard x JOIN heard y ON x.session_id = y.session_id AND x.artist_id <> y.artist_id GROUP BY ALL
+), scored AS (
+  SELECT pairs.*, shared_sessions / (a.sessions + b.sessions - shared_sessions) AS similarity
+  FROM pairs JOIN n a USING (artist_id) JOIN n b ON b.artist_id = related_artist_id
+)
+SELECT artist_id, CAST(ROW_NUMBER() OVER w AS INTEGER) AS rank, related_artist_id, shared_sessions, similarity
+FROM scored WINDOW w AS (PARTITION BY artist_id ORDER BY similarity DESC, related_artist_id) QUALIFY rank <= 10
+"""
+)
