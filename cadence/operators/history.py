@@ -78,9 +78,3 @@ def level_history(points: DataFrame) -> DataFrame:
         epoch_millis_to_timestamp(nxt).alias("valid_to"),
         nxt.isNull().alias("is_current"),
     )
-
-
-def history_as_points(history: DataFrame) -> DataFrame:
-    """Stored stretches back as change points (their starts), for a merge with new events."""
-    millis = F.timestamp_diff("MILLISECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("valid_from"))
-    return history.select("user_id", millis.cast("bigint").alias("ts"), "level")

@@ -32,6 +32,9 @@ USERS_CURRENT = TableSpec(
     sort_keys=("user_id",),
 )
 
+#: (user_id, ts, level) of every event that the level history was derived from.
+LEVEL_POINTS = "level_points"
+
 USERS_LEVEL_HISTORY = TableSpec(
     "users_level_history",
     (
@@ -97,10 +100,22 @@ def upsert_users_latest(spark: SparkSession, root: str, warehouse: Warehouse | N
 
 
 def merge_level_history(wh: Warehouse, points: DataFrame) -> DataFrame:
-    """Merge change points into the stored level history, closing intervals that end."""
-    if wh.exists(USERS_LEVEL_HISTORY.name):
-        points = history.history_as_points(wh.read_snapshot(USERS_LEVEL_HISTORY.name)).unionByName(points).distinct()
-    return wh.write(history.level_history(points), USERS_LEVEL_HISTORY)
+    """Merge (user_id, ts, level) points of any age into the stored level history.
+
+    All points are kept in ``level_points``, to which only new ones are appended.
+    The history of each user in ``points`` is derived again from all their points,
+    so an event that arrives late splits a stretch where it belongs; other users'
+    rows stay.  Repeating a merge that stopped midway completes it.
+    """
+    ensure_checkpoint_dir(wh.spark)
+    fresh = points.subtract(wh.table(LEVEL_POINTS).select(*points.columns)) if wh.exists(LEVEL_POINTS) else points
+    known = wh.write_plain(fresh.checkpoint(), LEVEL_POINTS, mode="append")
+    if not wh.exists(USERS_LEVEL_HISTORY.name):
+        return wh.write(history.level_history(known), USERS_LEVEL_HISTORY)
+    touched = points.select("user_id").distinct()
+    derived = history.level_history(known.join(touched, "user_id", "left_semi"))
+    others = wh.read_snapshot(USERS_LEVEL_HISTORY.name).join(touched, "user_id", "left_anti")
+    return wh.write(others.unionByName(derived), USERS_LEVEL_HISTORY)
 
 
 def users_level_history(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -128,3 +128,42 @@ SELECT r.week_start, r.chart_rank, r.song_id,
 FROM ranked r
 """
 )
+
+
+def artist_royalty_shares(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Each month's royalties split among artists, by all plays and by each listener's own plays."""
+    return analytics.artist_royalty_shares(stored(spark, root, SONGPLAYS, warehouse))
+
+
+# Shares of distinct plays; the listener share averages over a month's users.
+ARTIST_ROYALTY_SHARES_SQL = (
+    SONGPLAY_FACTS_SQL
+    + """, p AS (
+  SELECT DISTINCT * EXCLUDE (song_id), CAST(date_trunc('month', start_time) AS DATE) AS month FROM facts WHERE user_id IS NOT NULL
+), u AS (SELECT month, user_id, COUNT(*) AS n FROM p GROUP BY ALL),
+m AS (SELECT month, COUNT(*) AS users, SUM(n) AS n FROM u GROUP BY ALL)
+SELECT month, artist_id, COUNT(*) AS plays, COUNT(*) / any_value(m.n) AS pool_share, SUM(1 / u.n) / any_value(m.users) AS listener_share
+FROM p JOIN u USING (month, user_id) JOIN m USING (month) GROUP BY ALL
+"""
+)
+
+
+def listening_cube(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Plays, listeners and songs by artist, month, level and gender in every combination, stored for dashboards."""
+    wh = warehouse or star_warehouse(spark, root)
+    return wh.write_plain(analytics.listening_cube(*(stored(spark, root, spec, wh) for spec in (SONGPLAYS, USERS))), "listening_cube")
+
+
+# All groupings of the facts by four dimensions.
+LISTENING_CUBE_SQL = (
+    SONGPLAY_FACTS_SQL
+    + f""", genders AS (SELECT user_id, MIN(gender) AS gender FROM ({BUILD_USERS_SQL}) WHERE user_id IS NOT NULL GROUP BY 1),
+p AS (
+  SELECT facts.*, gender, CAST(date_trunc('month', start_time) AS DATE) AS month FROM facts LEFT JOIN genders USING (user_id)
+)
+SELECT concat_ws('+', CASE GROUPING(artist_id) WHEN 0 THEN 'artist_id' END, CASE GROUPING(month) WHEN 0 THEN 'month' END,
+                 CASE GROUPING(level) WHEN 0 THEN 'level' END, CASE GROUPING(gender) WHEN 0 THEN 'gender' END) AS grouped_by,
+       artist_id, month, level, gender, COUNT(*) AS play_count, COUNT(DISTINCT user_id) AS listeners, COUNT(DISTINCT song_id) AS songs
+FROM p GROUP BY CUBE (artist_id, month, level, gender)
+"""
+)

@@ -2,8 +2,9 @@
 
 Tables are Parquet datasource tables in one database of the session catalog.
 Every write lands in a fresh snapshot folder and the catalog entry is then
-pointed at it, so a re-run replaces a table instead of appending to it,
-readers of the previous snapshot are never disturbed, and no older one is deleted.
+pointed at it, so a re-run replaces a table instead of appending to it and
+readers of the previous snapshot are never disturbed.  Older snapshots stay until
+``remove_replaced`` deletes those of the same run.
 A table with a distribution key is bucketed on it and sorted within buckets by
 its sort keys, so joins on equal bucket counts (songplays and songs on
 ``song_id``) need no exchange and sort keys give Parquet min/max skipping.
@@ -40,6 +41,7 @@ class Warehouse:
         self.database = database
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.root = (root or f"{warehouse_dir(spark)}/{database}_snapshots").rstrip("/")
+        self._written: dict[str, list[str]] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
     @classmethod
@@ -98,12 +100,32 @@ class Warehouse:
         if accepted:
             self.forget(table)
             self.spark.sql(f"ALTER TABLE {self.name(fresh)} RENAME TO {self.name(table)}")
+            self._written.setdefault(table, []).append(folder)
         else:
             self.forget(fresh)
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._remove(folder)
         return accepted
 
+    def _remove(self, folder: str) -> None:
+        """Delete a snapshot folder that this object wrote."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def remove_replaced(self, table: str) -> None:
+        """Delete the snapshots of ``table`` that this object wrote and later replaced; no other files are touched."""
+        *replaced, current = self._written.get(table, [None])
+        for folder in replaced:
+            self._remove(folder)
+        self._written[table] = [current] if current else []
+
+    def other_snapshots(self, table: str) -> list[str]:
+        """Snapshot folders of ``table`` that are not its current one, such as those of earlier runs."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        found = [s.getPath().getName() for s in files.listStatus(path)] if files.exists(path) else []
+        current = self.location(table).rstrip("/").rsplit("/", 1)[-1] if self.exists(table) else None
+        return sorted(f"{self.root}/{table}/{name}" for name in found if name != current)
+
     def loads(self, table: str) -> set[str]:
         """The loads that a table written by :meth:`add_load` holds."""
         if not self.exists(table):
