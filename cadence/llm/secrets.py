@@ -8,6 +8,8 @@ whether runs and neighbouring characters look independent.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,20 +27,39 @@ HEX_TEXT_COINCIDENCE = 0.26
 
 
 def find(text: Column, pattern: str) -> Column:
-    """Array of (start, end, match): leftmost non-overlapping matches, in code points, end exclusive."""
+    """Array of (start, end, match): leftmost non-overlapping matches, in code points, end exclusive.
+
+    Matches are placed in blocks of about the square root of their number, so a
+    text with very many of them doesn't copy its whole array for each.
+    """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
     empty = F.array().cast("array<struct<start:int,end:int,match:string>>")
+    pairs = F.zip_with(F.slice(between, 1, F.size(matches)), matches, lambda g, m: F.struct(F.length(g).alias("gap"), m.alias("match")))
 
-    def step(done: Column, piece: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(piece["gap"])
-        return F.concat(
-            done,
-            F.array(F.struct(start.alias("start"), (start + F.length(piece["match"])).alias("end"), piece["match"].alias("match"))),
+    def blocks(x: Column) -> Column:
+        width = F.greatest(F.ceil(F.sqrt(F.size(x["pairs"]))).cast("int"), F.lit(1))
+        cut = F.transform(F.sequence(F.lit(0), F.size(x["pairs"]), width), lambda at: F.slice(x["pairs"], at + 1, width))
+        return F.transform(
+            cut, lambda b: F.struct(b.alias("pairs"), F.aggregate(b, F.lit(0), lambda n, p: n + p["gap"] + F.length(p["match"])).alias("length"))
         )
 
-    pairs = F.zip_with(F.slice(between, 1, F.size(matches)), matches, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
-    return F.when(F.size(matches) > 0, F.aggregate(pairs, empty, step)).otherwise(empty)
+    def place(parts: Column) -> Column:
+        def one(part: Column, i: Column) -> Column:
+            before = F.aggregate(F.slice(parts, 1, i), F.lit(0), lambda n, p: n + p["length"])
+
+            def step(done: Column, piece: Column) -> Column:
+                start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], before) + piece["gap"]
+                end = start + F.length(piece["match"])
+                return F.concat(done, F.array(F.struct(start.alias("start"), end.alias("end"), piece["match"].alias("match"))))
+
+            return F.aggregate(part["pairs"], empty, step)
+
+        return F.flatten(F.transform(parts, one))
+
+    # One-element arrays hand a computed value to a lambda, which then doesn't compute it again.
+    placed = F.transform(F.transform(F.array(F.struct(pairs.alias("pairs"))), blocks), place)[0]
+    return F.when(F.size(matches) > 0, placed).otherwise(empty)
 
 
 def upper_tail(z: Column) -> Column:
@@ -66,45 +87,53 @@ def battery(token: Column) -> Column:
         .when(upper & digit, UPPER + DIGITS + "+/_-=")
         .when(lower & digit, LOWER + DIGITS + "+/_-=")
     )
-    # A local name for an expression: the array is computed once and handed to the lambda.
+    # Each step hands its values to the next one's lambda, which so computes none of them again.
     coincidence = F.when(hexadecimal, HEX_TEXT_COINCIDENCE).otherwise(TEXT_COINCIDENCE)
     given = F.array(F.struct(alphabet.alias("alphabet"), F.split(token, "").alias("chars"), coincidence.alias("coincidence")))
 
-    def judge(x: Column) -> Column:
-        chars, letters = x["chars"], x["alphabet"]
-        n = F.size(chars).cast("double")
-        size = (F.length(letters) - 5).cast("double")
-        counts = F.transform(F.array_distinct(chars), lambda c: F.size(F.filter(chars, lambda y: y == c)).cast("double"))
-        squares = F.aggregate(counts, F.lit(0.0), lambda s, c: s + c * c)
-        chi, free = squares * size / n - n, size - 1
-        z_spread = (F.pow(F.greatest(chi, F.lit(0.0)) / free, 1 / 3) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free))
-        ranks = F.transform(chars, lambda c: F.instr(letters, c).cast("double"))
-        return F.struct(n.alias("n"), x["coincidence"].alias("coincidence"), squares.alias("squares"), z_spread.alias("z_spread"), ranks.alias("ranks"))
+    def count(x: Column) -> Column:
+        counts = F.transform(F.array_distinct(x["chars"]), lambda c: F.size(F.filter(x["chars"], lambda y: y == c)).cast("double"))
+        ranks = F.transform(x["chars"], lambda c: F.instr(x["alphabet"], c).cast("double"))
+        return F.struct(
+            F.size(x["chars"]).cast("double").alias("n"),
+            (F.length(x["alphabet"]) - 5).cast("double").alias("size"),
+            F.aggregate(counts, F.lit(0.0), lambda s, c: s + c * c).alias("squares"),
+            x["coincidence"].alias("coincidence"),
+            ranks.alias("ranks"),
+        )
+
+    def average(x: Column) -> Column:
+        return F.struct(x.alias("of"), (F.aggregate(x["ranks"], F.lit(0.0), lambda s, r: s + r) / x["n"]).alias("mean"))
+
+    def centre(x: Column) -> Column:
+        return F.struct(x["of"].alias("of"), F.transform(x["of"]["ranks"], lambda r: r - x["mean"]).alias("offsets"))
+
+    def measure(x: Column) -> Column:
+        offsets = x["offsets"]
+        pairs = F.zip_with(F.slice(offsets, 1, F.size(offsets) - 1), F.slice(offsets, 2, F.size(offsets) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+        return F.struct(
+            x["of"].alias("of"),
+            F.aggregate(offsets, F.lit(0.0), lambda s, r: s + r * r).alias("variance"),
+            F.aggregate(pairs, F.lit(0.0), lambda s, p: s + p["a"] * p["b"]).alias("serial"),
+            F.size(F.filter(offsets, lambda r: r > 0)).cast("double").alias("above"),
+            (F.size(F.filter(pairs, lambda p: (p["a"] > 0) != (p["b"] > 0))) + F.lit(1.0)).alias("changes"),
+        )
 
     def conclude(x: Column) -> Column:
-        n, ranks = x["n"], x["ranks"]
-        mean = F.aggregate(ranks, F.lit(0.0), lambda s, r: s + r) / n
-        pairs = F.zip_with(F.slice(ranks, 1, F.size(ranks) - 1), F.slice(ranks, 2, F.size(ranks) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-        variance = F.aggregate(ranks, F.lit(0.0), lambda s, r: s + (r - mean) * (r - mean))
-        serial = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - mean) * (p["b"] - mean))
-        z_serial = F.coalesce(F.try_divide(serial, variance), F.lit(1.0)) * F.sqrt(n)
-        above = F.size(F.filter(ranks, lambda r: r > mean)).cast("double")
-        below = n - above
-        changes = F.size(F.filter(pairs, lambda p: (p["a"] > mean) != (p["b"] > mean))) + F.lit(1.0)
-        expected = 2 * above * below / n + 1
+        n, squares, above = x["of"]["n"], x["of"]["squares"], x["above"]
+        chi, free = squares * x["of"]["size"] / n - n, x["of"]["size"] - 1
+        z_spread = (F.pow(F.greatest(chi, F.lit(0.0)) / free, 1 / 3) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free))
+        z_serial = F.coalesce(F.try_divide(x["serial"], x["variance"]), F.lit(1.0)) * F.sqrt(n)
+        expected = 2 * above * (n - above) / n + 1
         spread = (expected - 1) * (expected - 2) / (n - 1)
-        z_runs = F.coalesce(F.try_divide(changes - expected, F.sqrt(F.greatest(spread, F.lit(0.0)))), F.lit(99.0))
+        z_runs = F.coalesce(F.try_divide(x["changes"] - expected, F.sqrt(F.greatest(spread, F.lit(0.0)))), F.lit(99.0))
         limit = 0.001 / 3
-        passes = (
-            (upper_tail(x["z_spread"]) > limit)
-            & (2 * upper_tail(F.abs(z_runs)) > limit)
-            & (2 * upper_tail(F.abs(z_serial)) > limit)
-        )
-        usual = x["coincidence"] * n * (n - 1) / 2
-        p = upper_tail((usual - (x["squares"] - n) / 2) / F.sqrt(usual))
+        passes = (upper_tail(z_spread) > limit) & (2 * upper_tail(F.abs(z_runs)) > limit) & (2 * upper_tail(F.abs(z_serial)) > limit)
+        usual = x["of"]["coincidence"] * n * (n - 1) / 2
+        p = upper_tail((usual - (squares - n) / 2) / F.sqrt(usual))
         return F.struct(passes.alias("random"), p.alias("p"))
 
-    verdict = F.transform(F.transform(given, judge), conclude)[0]
+    verdict = reduce(F.transform, (count, average, centre, measure, conclude), given)[0]
     none = F.struct(F.lit(False).alias("random"), F.lit(1.0).alias("p"))
     return F.when(alphabet.isNotNull(), verdict).otherwise(none)
 
@@ -118,13 +147,16 @@ def random_tokens(text: Column, false_discoveries: float = 0.01) -> Column:
     )
     given = F.array(F.struct(judged.alias("all")))
 
+    def limit(x: Column) -> Column:
+        ordered = F.array_sort(F.transform(x["all"], lambda t: t["test"]["p"]))
+        within = F.filter(ordered, lambda p, i: p <= (i + 1) * F.lit(false_discoveries) / F.size(x["all"]))
+        return F.struct(x["all"].alias("all"), F.array_max(within).alias("limit"))
+
     def control(x: Column) -> Column:
-        tokens = x["all"]
-        ordered = F.array_sort(F.transform(tokens, lambda t: t["test"]["p"]))
-        within = F.filter(ordered, lambda p, i: p <= (i + 1) * F.lit(false_discoveries) / F.size(ordered))
-        return F.filter(tokens, lambda t: t["test"]["random"] & (t["test"]["p"] <= F.array_max(within)))
+        return F.filter(x["all"], lambda t: t["test"]["random"] & (t["test"]["p"] <= x["limit"]))
 
-    return F.when(F.size(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))) > 0, F.transform(given, control)[0])
+    found = F.transform(F.transform(given, limit), control)[0]
+    return F.when(F.size(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))) > 0, found)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") -> DataFrame:
