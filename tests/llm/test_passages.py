@@ -71,6 +71,20 @@ def test_equals_comparing_all_pairs(documents):
         assert found.get(i, set()) == wanted
 
 
+def test_finds_passages_around_a_phrase_that_an_earlier_document_has_alone(documents):
+    texts, wanted = [], set()
+    for i in range(20):
+        phrase = prose(40, 20_000 + i)
+        passage = f"{prose(i % 13, 21_000 + i)} {phrase} {prose(12 - i % 13, 22_000 + i)}".strip()
+        around = lambda text, k, i=i: f"{prose(30, 23_000 + 10 * i + k)} {text} {prose(30, 24_000 + 10 * i + k)}"
+        if i % 2:  # the earlier document has the phrase alone, then the passage too
+            texts += [f"{around(phrase, 0)} {around(passage, 1)}", around(passage, 2)]
+        else:
+            texts += [around(phrase, 0), around(passage, 1), around(passage, 2)]
+        wanted |= {(len(texts) - 2, passage), (len(texts) - 1, passage)}
+    assert {(r.doc_id, texts[r.doc_id][r.begin : r.end]) for r in repeated_passages(documents(texts)).collect()} == wanted
+
+
 def test_walks_through_small_changes_to_the_edge():
     numbers = lambda *parts: Sequence(np.concatenate([np.asarray(part, np.uint32) for part in parts]))
     x = numbers(range(100))
