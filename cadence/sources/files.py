@@ -14,6 +14,11 @@ from cadence.session import checkpoint_root
 from cadence.sources.json_lines import parse_json_lines
 from cadence.specs import TableSpec
 
+#: JSON files up to so many bytes are read whole, which takes a quarter of the time of reading them by lines.
+_SMALL = 1 << 20
+#: What opening a file counts for when files are dealt to tasks: about a thousand small ones go to each.
+_OPEN_COST = "128k"
+
 _JSON_PATH = re.compile(r"^\$(?:\['([^']+)'\]|\.([A-Za-z_][A-Za-z0-9_]*))$")
 
 
@@ -44,28 +49,37 @@ def number_lines(text: DataFrame) -> DataFrame:
     return text.join(shifts, ["path", "split"]).select("path", (F.col("at") + F.col("shift")).cast("int").alias("line_no"), "line")
 
 
+def _whole_lines(content: Column) -> Column:
+    """The lines of a file's bytes, one character per byte, as a text reader finds them: without a byte order mark or a last line break."""
+    return F.split(F.regexp_replace(F.decode(content, "ISO-8859-1"), "^\u00ef\u00bb\u00bf|\n\\z", ""), "\n")
+
+
 def read_lines(spark: SparkSession, root: str, glob: str = "*.json", prefix: str = "") -> DataFrame:
     """(source_file, line_no, line) for every line of every matching file below ``root``.
 
     With ``prefix``, only files under that folder of ``root`` are read.  Files are
-    found recursively and split over tasks however large they are; ``source_file``
-    is the path below ``root``.  The lines are written to shared storage once, since
-    a second scan of the files could split them elsewhere.
+    found recursively; small ones are read whole, many to a task, and large ones are
+    split over tasks.  ``source_file`` is the path below ``root``.  The lines are
+    written to shared storage once, since a second scan of the files could split
+    them elsewhere.
     """
-    text = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .text(f"{root.rstrip('/')}/{prefix}".rstrip("/"))
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("at"),
-            F.col("value").alias("line"),
-        )
+    session = spark.newSession()  # with a setting of its own, so the caller's stays
+    session.conf.set("spark.sql.files.openCostInBytes", _OPEN_COST)
+    folder = f"{root.rstrip('/')}/{prefix}".rstrip("/")
+    reader = lambda: session.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+    small = (F.col("_metadata.file_size") <= _SMALL) & F.col("_metadata.file_name").endswith(".json")
+    path = F.col("_metadata.file_path").alias("path")
+    whole = (
+        reader().format("binaryFile").load(folder).where(small & (F.col("_metadata.file_size") > 0))
+        .select(path, F.lit(0).cast("long").alias("split"), F.posexplode(_whole_lines(F.col("content"))).alias("at", "line"))
+        .select("path", "split", F.col("at").cast("long").alias("at"), F.encode("line", "ISO-8859-1").cast("string").alias("line"))
+    )
+    large = (
+        reader().option("lineSep", "\n").text(folder).where(~small)
+        .select(path, F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
     )
     stored = f"{checkpoint_root(spark)}/lines-{uuid4()}"
-    text.write.parquet(stored)
+    whole.union(large).write.parquet(stored)
     numbered = number_lines(spark.read.parquet(stored))
     return numbered.select(relative_key(F.col("path"), root).alias("source_file"), "line_no", "line")
 
