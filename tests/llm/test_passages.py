@@ -85,6 +85,21 @@ def test_finds_passages_around_a_phrase_that_an_earlier_document_has_alone(docum
     assert {(r.doc_id, texts[r.doc_id][r.begin : r.end]) for r in repeated_passages(documents(texts)).collect()} == wanted
 
 
+def test_finds_changed_passages_around_a_phrase_that_earlier_documents_have_alone(documents):
+    texts, wanted = [], {}
+    for i in range(12):
+        around = lambda text, k, i=i: f"{prose(30, 33_000 + 10 * i + k)} {text} {prose(30, 34_000 + 10 * i + k)}"
+        phrase, before, after = prose(30, 30_000 + i), prose(14, 31_000 + i), prose(14, 32_000 + i)
+        passage = f"{before} {phrase} {after}"
+        words = passage.split()
+        words[7], words[50] = "changed", "words"  # so no more than 42 words in a row are equal
+        texts += [around(phrase, 0), around(f"{phrase} {prose(9, 35_000 + i)}", 1), around(passage, 2), around(" ".join(words), 3)]
+        wanted[len(texts) - 1] = len(texts) - 2
+    found = repeated_passages(documents(texts)).where("not kept").collect()
+    assert {r.doc_id: r.kept_doc_id for r in found} == wanted
+    assert all(r.words == 58 for r in found)
+
+
 def test_walks_through_small_changes_to_the_edge():
     numbers = lambda *parts: Sequence(np.concatenate([np.asarray(part, np.uint32) for part in parts]))
     x = numbers(range(100))
