@@ -52,3 +52,16 @@ def test_columns_with_nulls_and_repeated_rows(documents):
     assert [len(r.tokens.ids) for r in found] == [0, 0, 4, 4]
     assert [bytes(r.back) for r in found] == [b"", b"", b"it's a b", b"it's a b"]
     assert docs.limit(0).count() == 0
+
+
+def test_long_tables_are_encoded_in_small_parts(documents):
+    texts = [None, "", "it's a b", *[prose(4000, seed) for seed in range(40)], None]
+    rows = byte_level.encode_and_decode(documents(texts).coalesce(1), RANKS)
+    sizes = rows.mapInArrow(lambda batches: (batch.select(["doc_id"]) for batch in batches), "doc_id long").count()
+    found = rows.orderBy("doc_id").collect()
+    assert sizes == len(found) == len(texts)
+    encoder = reference()
+    for row, text in zip(found, texts, strict=True):
+        assert row.ids == encoder.encode_ordinary(text or "")
+        assert bytes(row.decoded) == (text or "").encode()
+    assert byte_level.encode_and_decode(documents(["a"]).limit(0), RANKS).count() == 0
